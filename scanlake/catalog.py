@@ -18,6 +18,27 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "anat_scan_table": jobs.anat_scan_table,
     "bold_scan_table": jobs.bold_scan_table,
     "long_metric_table": jobs.long_metric_table,
+    "facet_studies": jobs.facet_studies,
+    "facet_sites": jobs.facet_sites,
+    "facet_groups": jobs.facet_groups,
+    "facet_scan_types": jobs.facet_scan_types,
+    "facet_metrics": jobs.facet_metrics,
+    "metric_slice": jobs.metric_slice,
+    "metric_distribution": jobs.metric_distribution,
+    "metric_points": jobs.metric_points,
+    "metric_timeline": jobs.metric_timeline,
+    "metric_points_sample": jobs.metric_points_sample,
+    "anat_extract": jobs.anat_extract,
+    "bold_extract": jobs.bold_extract,
+    "extract_browse_page": jobs.extract_browse_page,
+    "threshold_comparison": jobs.threshold_comparison,
+    "cohort_summary": jobs.cohort_summary,
+    "category_levels": jobs.category_levels,
+    "box_stats_by_scanner_version": jobs.box_stats_by_scanner_version,
+    "metric_box_cube": jobs.metric_box_cube,
+    "metric_outliers": jobs.metric_outliers,
+    "scan_metric_percentiles": jobs.scan_metric_percentiles,
+    "cohort_summary_cube": jobs.cohort_summary_cube,
 }
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlake.plans import etl
+from scanlake.plans import etl, views
 from scanlake.plans.workload import Workload
+from scanlake.profile import Selection
 
 
 # --------------------------------------------------------------------------
@@ -67,3 +68,152 @@ def bold_scan_table(spark: SparkSession, folder: str) -> DataFrame:
 def long_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     """Both scan tables reshaped to one row per scan row and metric."""
     return Workload(spark, folder).measurements
+
+
+# --------------------------------------------------------------------------
+# Facets: the cascading choices of the interactive view
+# --------------------------------------------------------------------------
+
+def facet_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every study with scans."""
+    w = Workload(spark, folder)
+    return views.facet_studies(w.anat_scans, w.bold_scans)
+
+
+def facet_sites(spark: SparkSession, folder: str, studies=("SPINS", "OPT")) -> DataFrame:
+    """Sites with scans in the chosen studies (harmonised codes)."""
+    w = Workload(spark, folder)
+    return views.facet_sites(w.anat_scans, w.bold_scans, studies)
+
+
+def facet_groups(spark: SparkSession, folder: str, studies=("SPINS", "OPT", "CLZ"),
+                 sites=("CMH", "ZHH", "CMP", "ZHP")) -> DataFrame:
+    """Participant groups at the chosen studies and sites."""
+    w = Workload(spark, folder)
+    return views.facet_groups(w.anat_scans, w.bold_scans, studies, sites)
+
+
+def facet_scan_types(spark: SparkSession, folder: str, studies=("SPINS",), sites=("CMH", "ZHH"),
+                     groups=("Case", "Control"), modality: str = "bold") -> DataFrame:
+    """Scan types (anatomical) or tasks (functional) of the chosen cohort."""
+    w = Workload(spark, folder)
+    return views.facet_scan_types(w.anat_scans, w.bold_scans, studies, sites, groups, modality)
+
+
+def facet_metrics(spark: SparkSession, folder: str, modality: str = "anat") -> DataFrame:
+    """Quality metrics available for a modality."""
+    w = Workload(spark, folder)
+    return views.facet_metrics(w.anat_scans, w.bold_scans, modality)
+
+
+# --------------------------------------------------------------------------
+# Metric views of a cohort
+# --------------------------------------------------------------------------
+
+def _slice(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
+    w = Workload(spark, folder)
+    return views.metric_slice(w.anat_scans, w.bold_scans, sel.studies, sel.sites, sel.groups,
+                              sel.modality, sel.scan_types, sel.metric, sel.thresholds)
+
+
+def metric_slice(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """Long rows of one metric for the chosen cohort at the default motion threshold."""
+    return _slice(spark, folder, selection)
+
+
+def metric_distribution(spark: SparkSession, folder: str,
+                        selection: Selection = Selection()) -> DataFrame:
+    """Box statistics of the slice per study and site."""
+    return views.metric_distribution(_slice(spark, folder, selection))
+
+
+def metric_points(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """The slice's labelled points."""
+    return views.metric_points(_slice(spark, folder, selection))
+
+
+def metric_timeline(spark: SparkSession, folder: str,
+                    selection: Selection = Selection()) -> DataFrame:
+    """The slice's points over scan dates."""
+    return views.metric_timeline(_slice(spark, folder, selection))
+
+
+def metric_points_sample(spark: SparkSession, folder: str, k: int = 200,
+                         selection: Selection = Selection()) -> DataFrame:
+    """At most ``k`` labelled points per study and site, sampled uniformly."""
+    return views.metric_points_sample(views.metric_points(_slice(spark, folder, selection)), k)
+
+
+ANAT_EXTRACT_DEFAULT = dict(studies=("SPINS",), sites=("CMH", "ZHH", "MRC"),
+                            groups=("Case", "Control"), scan_types=("T1w", "T2w"))
+BOLD_EXTRACT_DEFAULT = dict(studies=("SPINS", "OPT"), sites=("CMH", "ZHH", "CMP"),
+                            groups=("Case", "Control", "Pilot"), scan_types=("rest", "nback"))
+
+
+def anat_extract(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    """Wide anatomical rows of a cohort, identifying columns first."""
+    sel = {**ANAT_EXTRACT_DEFAULT, **selection}
+    return views.anat_extract(Workload(spark, folder).anat_scans, **sel)
+
+
+def bold_extract(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    """Wide functional rows of a cohort at every threshold, identifying columns first."""
+    sel = {**BOLD_EXTRACT_DEFAULT, **selection}
+    return views.bold_extract(Workload(spark, folder).bold_scans, **sel)
+
+
+def extract_browse_page(spark: SparkSession, folder: str, search: str = "SES-02",
+                        sort_col: str = "bids_name", page_size: int = 10,
+                        page: int = 2) -> DataFrame:
+    """One page of the anatomical extract as a table viewer shows it."""
+    return views.extract_browse_page(anat_extract(spark, folder), search, sort_col, page_size, page)
+
+
+def threshold_comparison(spark: SparkSession, folder: str, metric: str = "fd_num") -> DataFrame:
+    """Box statistics of a motion metric per threshold, site and study."""
+    return views.threshold_comparison(bold_extract(spark, folder), metric)
+
+
+def cohort_summary(spark: SparkSession, folder: str,
+                   selection: Selection = Selection()) -> DataFrame:
+    """Distinct participants scanned per study, site, group and visit of a cohort."""
+    w = Workload(spark, folder)
+    s = selection
+    return views.cohort_summary(w.anat_scans, w.bold_scans, s.studies, s.sites, s.groups,
+                                s.modality, s.scan_types)
+
+
+# --------------------------------------------------------------------------
+# Whole-table summaries over the long table
+# --------------------------------------------------------------------------
+
+def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """First-appearance numbering of the seven category columns."""
+    w = Workload(spark, folder)
+    return views.category_levels(w.anat_scans, w.bold_scans)
+
+
+def box_stats_by_scanner_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of every metric per scanner and tool version."""
+    return views.box_stats_by_scanner_version(Workload(spark, folder).measurements)
+
+
+def metric_box_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics for every modality, scan type, metric, study, site and group."""
+    return views.metric_box_cube(Workload(spark, folder).measurements)
+
+
+def metric_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Long rows beyond the whiskers of their distribution."""
+    return views.metric_outliers(Workload(spark, folder).measurements)
+
+
+def scan_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scan's metric value as a percent rank within its distribution."""
+    return views.scan_metric_percentiles(Workload(spark, folder).measurements)
+
+
+def cohort_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Participant counts for every modality, scan type, study, site, group and visit."""
+    w = Workload(spark, folder)
+    return views.cohort_summary_cube(w.anat_scans, w.bold_scans)

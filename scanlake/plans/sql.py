@@ -216,3 +216,201 @@ FROM (
 ANAT_SCAN_TABLE_SQL = with_scans("SELECT * FROM anat_scans")
 BOLD_SCAN_TABLE_SQL = with_scans("SELECT * FROM bold_scans")
 LONG_METRIC_TABLE_SQL = with_long("SELECT * FROM measurements")
+
+
+# --------------------------------------------------------------------------
+# Box statistics: quartiles at position n*p + 0.5 (clamped), linear
+# interpolation, whiskers within 1.5 interquartile ranges.
+# --------------------------------------------------------------------------
+
+def _box(source: str, keys: tuple[str, ...], value: str) -> str:
+    k = ", ".join(keys)
+    on = " AND ".join(f"v.{c} IS NOT DISTINCT FROM q.{c}" for c in keys)
+    qs = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        h = f"least(greatest(n * {p} + 0.5, 1.0), n * 1.0)"
+        qs.append(
+            f"max(CASE WHEN rk = floor({h}) THEN x END) + ({h} - floor({h})) * "
+            f"(max(CASE WHEN rk = ceil({h}) THEN x END) - max(CASE WHEN rk = floor({h}) THEN x END)) AS {name}")
+    qsel = ",\n           ".join(qs)
+    return f"""
+box_values AS (
+  SELECT {k}, CAST({value} AS DOUBLE) AS x FROM {source}
+  WHERE {value} IS NOT NULL AND NOT isnan({value})
+),
+box_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY x) AS rk,
+         count(*) OVER (PARTITION BY {k}) AS n
+  FROM box_values
+),
+box_q AS (
+  SELECT {k}, n,
+           {qsel}
+  FROM box_ranked GROUP BY {k}, n
+),
+box_stats AS (
+  SELECT {", ".join("q." + c for c in keys)}, CAST(q.n AS BIGINT) AS n, min(v.x) AS min, q.q1, q.median, q.q3,
+         max(v.x) AS max,
+         least(q.q1, min(CASE WHEN v.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.x END)) AS lower_whisker,
+         greatest(q.q3, max(CASE WHEN v.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.x END)) AS upper_whisker,
+         CAST(sum(CASE WHEN v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)
+                       THEN 1 ELSE 0 END) AS BIGINT) AS outliers
+  FROM box_values v JOIN box_q q ON {on}
+  GROUP BY {", ".join("q." + c for c in keys)}, q.n, q.q1, q.median, q.q3
+)"""
+
+
+def _in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+_SLICE_WHERE = (f"study IN {_in(['SPINS'])} AND site IN {_in(['CMH'])} "
+                f"AND diagnosis IN {_in(['Case', 'Control'])} AND modality = 'anat' "
+                f"AND scan_type IN {_in(['T1w'])} AND metric = 'cjv' "
+                "AND (fd_threshold IS NULL OR fd_threshold = '0.2 mm')")
+
+_SLICE = f"""
+slice AS (SELECT * FROM measurements WHERE {_SLICE_WHERE})"""
+
+_BOLD_EXTRACT = f"""
+bold_extract AS (
+  SELECT * FROM bold_scans
+  WHERE study IN {_in(['SPINS', 'OPT'])} AND site IN {_in(['CMH', 'ZHH', 'CMP'])}
+    AND diagnosis IN {_in(['Case', 'Control', 'Pilot'])} AND scan_type IN {_in(['rest', 'nback'])}
+)"""
+
+_STD = """
+std_rows AS (SELECT * FROM measurements WHERE fd_threshold IS NULL OR fd_threshold = '0.2 mm')"""
+
+_ANAT_FRONT = "study, site, diagnosis, subject_id, session_id, date, modality, scan_type, run_id"
+
+FACET_STUDIES_SQL = with_scans(
+    "SELECT DISTINCT study FROM (SELECT study FROM anat_scans UNION ALL SELECT study FROM bold_scans)")
+
+FACET_SITES_SQL = with_long(
+    f"SELECT DISTINCT site FROM measurements WHERE study IN {_in(['SPINS', 'OPT'])}")
+
+FACET_GROUPS_SQL = with_long(
+    f"SELECT DISTINCT diagnosis FROM measurements WHERE study IN {_in(['SPINS', 'OPT', 'CLZ'])} "
+    f"AND site IN {_in(['CMH', 'ZHH', 'CMP', 'ZHP'])}")
+
+FACET_SCAN_TYPES_SQL = with_long(
+    f"SELECT DISTINCT scan_type FROM measurements WHERE study IN {_in(['SPINS'])} "
+    f"AND site IN {_in(['CMH', 'ZHH'])} AND diagnosis IN {_in(['Case', 'Control'])} "
+    "AND modality = 'bold'")
+
+FACET_METRICS_SQL = with_long("SELECT DISTINCT metric FROM measurements WHERE modality = 'anat'")
+
+METRIC_SLICE_SQL = with_long(f"SELECT * FROM measurements WHERE {_SLICE_WHERE}")
+
+ANAT_EXTRACT_SQL = with_scans(f"""
+SELECT {_ANAT_FRONT}, bids_name, cjv, cnr, efc, fber, fwhm_avg, inu_med, qi_1, qi_2, snr_total,
+       snrd_total, tpm_overlap_gm, wm2max, tool_version, file_name, line_no, full_subject_id,
+       acquisition, run_num, scanner, inserted_at, new_id
+FROM anat_scans
+WHERE study IN {_in(['SPINS'])} AND site IN {_in(['CMH', 'ZHH', 'MRC'])}
+  AND diagnosis IN {_in(['Case', 'Control'])} AND scan_type IN {_in(['T1w', 'T2w'])}""")
+
+BOLD_EXTRACT_SQL = f"WITH {SCAN_CTES}, {_BOLD_EXTRACT}\n" + f"""
+SELECT {_ANAT_FRONT}, fd_threshold, bids_name, aor, aqi, dummy_trs, dvars_nstd, dvars_std, efc,
+       fber, fd_mean, fd_num, fd_perc, fwhm_avg, gcor, gsr_x, gsr_y, snr, tsnr, tool_version,
+       file_name, line_no, full_subject_id, acquisition, run_num, scanner, inserted_at, new_id
+FROM bold_extract"""
+
+METRIC_DISTRIBUTION_SQL = f"WITH {LONG_CTES}, {_SLICE}, {_box('slice', ('study', 'site'), 'measurement')}\n" \
+    "SELECT * FROM box_stats"
+
+THRESHOLD_COMPARISON_SQL = (
+    f"WITH {SCAN_CTES}, {_BOLD_EXTRACT}, {_box('bold_extract', ('fd_threshold', 'site', 'study'), 'fd_num')}\n"
+    "SELECT * FROM box_stats")
+
+BOX_STATS_BY_SCANNER_VERSION_SQL = (
+    f"WITH {LONG_CTES}, {_STD}, {_box('std_rows', ('modality', 'metric', 'scanner', 'tool_version'), 'measurement')}\n"
+    "SELECT * FROM box_stats")
+
+METRIC_BOX_CUBE_SQL = (
+    f"WITH {LONG_CTES}, {_STD}, "
+    f"{_box('std_rows', ('modality', 'scan_type', 'metric', 'study', 'site', 'diagnosis'), 'measurement')}\n"
+    "SELECT * FROM box_stats")
+
+_OUT_KEYS = ("modality", "scan_type", "metric", "study", "site")
+
+METRIC_OUTLIERS_SQL = (
+    f"WITH {LONG_CTES}, {_STD}, {_box('std_rows', _OUT_KEYS, 'measurement')}\n"
+    "SELECT r.modality, r.scan_type, r.metric, r.study, r.site, r.bids_name, r.file_name, r.line_no,\n"
+    "       r.new_id, r.diagnosis, r.measurement, b.lower_whisker, b.upper_whisker\n"
+    "FROM std_rows r JOIN box_stats b ON "
+    + " AND ".join(f"r.{c} IS NOT DISTINCT FROM b.{c}" for c in _OUT_KEYS)
+    + "\nWHERE NOT isnan(r.measurement) AND (r.measurement < b.lower_whisker OR r.measurement > b.upper_whisker)")
+
+SCAN_METRIC_PERCENTILES_SQL = with_long(f"""
+SELECT modality, scan_type, metric, study, site, bids_name, file_name, line_no, new_id, measurement,
+       CASE WHEN measurement IS NULL OR isnan(measurement) THEN NULL
+            WHEN n = 1 THEN 0.0
+            ELSE (SELECT count(*) FROM measurements m2
+                  WHERE (m2.fd_threshold IS NULL OR m2.fd_threshold = '0.2 mm')
+                    AND {" AND ".join(f"m2.{c} IS NOT DISTINCT FROM r.{c}" for c in _OUT_KEYS)}
+                    AND NOT isnan(m2.measurement) AND m2.measurement < r.measurement) / (n - 1.0)
+       END AS pct_rank
+FROM (
+  SELECT *, count(CASE WHEN measurement IS NOT NULL AND NOT isnan(measurement) THEN 1 END)
+              OVER (PARTITION BY {", ".join(_OUT_KEYS)}) AS n
+  FROM measurements WHERE fd_threshold IS NULL OR fd_threshold = '0.2 mm'
+) r""")
+
+COHORT_SUMMARY_CUBE_SQL = with_scans("""
+SELECT modality, scan_type, study, site, diagnosis, session_id, CAST(count(*) AS BIGINT) AS participants
+FROM (SELECT DISTINCT modality, scan_type, study, site, subject_id, session_id, diagnosis
+      FROM (SELECT modality, scan_type, study, site, subject_id, session_id, diagnosis FROM anat_scans
+            UNION ALL
+            SELECT modality, scan_type, study, site, subject_id, session_id, diagnosis FROM bold_scans))
+GROUP BY modality, scan_type, study, site, diagnosis, session_id""")
+
+COHORT_SUMMARY_SQL = with_scans(f"""
+SELECT study AS "Study", site AS "Site", diagnosis AS "Group", session_id AS "Visit",
+       CAST(count(*) AS BIGINT) AS "Total Number Scanned"
+FROM (SELECT DISTINCT study, site, subject_id, session_id, diagnosis FROM anat_scans
+      WHERE study IN {_in(['SPINS'])} AND site IN {_in(['CMH'])}
+        AND diagnosis IN {_in(['Case', 'Control'])} AND scan_type IN {_in(['T1w'])})
+GROUP BY study, site, diagnosis, session_id""")
+
+EXTRACT_BROWSE_PAGE_SQL = with_scans(f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY bids_name ASC NULLS LAST, file_name ASC NULLS LAST,
+                                 line_no ASC NULLS LAST, inserted_at ASC NULLS LAST) AS BIGINT) AS position,
+         study, site, diagnosis, subject_id, session_id, date, modality, scan_type, run_id,
+         bids_name, cjv, wm2max, tool_version, file_name, line_no, inserted_at, new_id
+  FROM anat_scans
+  WHERE study IN {_in(['SPINS'])} AND site IN {_in(['CMH', 'ZHH', 'MRC'])}
+    AND diagnosis IN {_in(['Case', 'Control'])} AND scan_type IN {_in(['T1w', 'T2w'])}
+    AND (contains(lower(coalesce(study, '')), 'ses-02') OR contains(lower(coalesce(site, '')), 'ses-02')
+      OR contains(lower(coalesce(diagnosis, '')), 'ses-02') OR contains(lower(coalesce(subject_id, '')), 'ses-02')
+      OR contains(lower(coalesce(session_id, '')), 'ses-02') OR contains(lower(coalesce(modality, '')), 'ses-02')
+      OR contains(lower(coalesce(scan_type, '')), 'ses-02') OR contains(lower(coalesce(run_id, '')), 'ses-02')
+      OR contains(lower(coalesce(bids_name, '')), 'ses-02') OR contains(lower(coalesce(tool_version, '')), 'ses-02')
+      OR contains(lower(coalesce(file_name, '')), 'ses-02') OR contains(lower(coalesce(full_subject_id, '')), 'ses-02')
+      OR contains(lower(coalesce(acquisition, '')), 'ses-02') OR contains(lower(coalesce(run_num, '')), 'ses-02')
+      OR contains(lower(coalesce(scanner, '')), 'ses-02') OR contains(lower(coalesce(new_id, '')), 'ses-02'))
+) WHERE position BETWEEN 11 AND 20""")
+
+METRIC_POINTS_COUNT_SQL = f"WITH {LONG_CTES}, {_SLICE}\n" \
+    "SELECT count(*) FROM slice WHERE measurement IS NOT NULL AND NOT isnan(measurement)"
+
+CATEGORY_LEVELS_SQL = with_long(f"""
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_ord, value) AS BIGINT) AS level
+FROM (
+  SELECT u.column_name, u.value, min(r.ord) AS first_ord
+  FROM (
+    SELECT *, dense_rank() OVER (ORDER BY CASE WHEN modality = 'anat' THEN 0 ELSE 1 END, file_name,
+                                          line_no, pos) AS ord
+    FROM (SELECT *, list_position(CASE WHEN modality = 'anat' THEN {list(_ANAT_METRICS)}
+                                       ELSE {list(_BOLD_METRICS)} END, metric) AS pos
+          FROM measurements)
+  ) r,
+  LATERAL (VALUES ('study', r.study), ('scan_type', r.scan_type), ('modality', r.modality),
+                  ('metric', r.metric), ('fd_threshold', r.fd_threshold), ('site', r.site),
+                  ('diagnosis', r.diagnosis)) u(column_name, value)
+  WHERE u.value IS NOT NULL
+  GROUP BY u.column_name, u.value
+)""")
