@@ -39,6 +39,26 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "metric_outliers": jobs.metric_outliers,
     "scan_metric_percentiles": jobs.scan_metric_percentiles,
     "cohort_summary_cube": jobs.cohort_summary_cube,
+    "scans_without_session": jobs.scans_without_session,
+    "sessions_without_scans": jobs.sessions_without_scans,
+    "registry_session_mismatch": jobs.registry_session_mismatch,
+    "repeated_scan_names": jobs.repeated_scan_names,
+    "visit_completeness": jobs.visit_completeness,
+    "group_rule_audit": jobs.group_rule_audit,
+    "date_repair_audit": jobs.date_repair_audit,
+    "session_fanout_report": jobs.session_fanout_report,
+    "session_id_quarantine": jobs.session_id_quarantine,
+    "late_session_arrivals": jobs.late_session_arrivals,
+    "scan_flag_report": jobs.scan_flag_report,
+    "motion_threshold_pairs": jobs.motion_threshold_pairs,
+    "high_motion_scans": jobs.high_motion_scans,
+    "monthly_scan_counts": jobs.monthly_scan_counts,
+    "phantom_monthly_medians": jobs.phantom_monthly_medians,
+    "participant_scan_history": jobs.participant_scan_history,
+    "visit_intervals": jobs.visit_intervals,
+    "metric_histograms": jobs.metric_histograms,
+    "approx_subject_counts": jobs.approx_subject_counts,
+    "approx_metric_quartiles": jobs.approx_metric_quartiles,
 }
 
 

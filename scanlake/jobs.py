@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlake.plans import etl, views
+from scanlake.plans import audits, etl, reports, views
 from scanlake.plans.workload import Workload
 from scanlake.profile import Selection
 
@@ -217,3 +217,124 @@ def cohort_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Participant counts for every modality, scan type, study, site, group and visit."""
     w = Workload(spark, folder)
     return views.cohort_summary_cube(w.anat_scans, w.bold_scans)
+
+
+# --------------------------------------------------------------------------
+# Data-management audits
+# --------------------------------------------------------------------------
+
+def scans_without_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric rows whose scan matches no logged session."""
+    w = Workload(spark, folder)
+    return audits.scans_without_session(w.anat_scans, w.bold_scans)
+
+
+def sessions_without_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sessions for which no metric row exists."""
+    w = Workload(spark, folder)
+    return audits.sessions_without_scans(w.sessions, w.anat_scans, w.bold_scans)
+
+
+def registry_session_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """First visits only in the registry or only in the archive."""
+    w = Workload(spark, folder)
+    return audits.registry_session_mismatch(w.registry, w.sessions)
+
+
+def repeated_scan_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Scans processed more than once into the same kind of file, and whether copies differ."""
+    w = Workload(spark, folder)
+    return audits.repeated_scan_names(w.anat_raw, w.bold_raw)
+
+
+def visit_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Anatomical and functional scans delivered per visit."""
+    w = Workload(spark, folder)
+    return audits.visit_completeness(w.sessions, w.anat_scans, w.bold_scans)
+
+
+def group_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry label, final group and deciding rule per visit."""
+    w = Workload(spark, folder)
+    return audits.group_rule_audit(etl.sessions_detailed(w.logs, w.registry_raw))
+
+
+def date_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits whose latest logged date was a placeholder, with the repaired date."""
+    w = Workload(spark, folder)
+    return audits.date_repair_audit(etl.sessions_detailed(w.logs, w.registry_raw))
+
+
+def session_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits with several cleaned session rows and the extra scan rows they cause."""
+    w = Workload(spark, folder)
+    return audits.session_fanout_report(w.sessions, w.registry, w.anat_scans, w.bold_scans)
+
+
+def session_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Session log rows set aside with the reason."""
+    return audits.session_id_quarantine(Workload(spark, folder).logs)
+
+
+def late_session_arrivals(spark: SparkSession, folder: str, lag_days: int = 30) -> DataFrame:
+    """Sessions archived more than ``lag_days`` after the scan."""
+    return audits.late_session_arrivals(Workload(spark, folder).logs, lag_days)
+
+
+def scan_flag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per delivered scan row with linkage, outlier and motion flags."""
+    w = Workload(spark, folder)
+    outliers = views.metric_outliers(w.measurements)
+    return audits.scan_flag_report(w.anat_scans, w.bold_scans, outliers)
+
+
+def motion_threshold_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Motion counts at 0.2 and 0.5 mm side by side per batch folder and scan."""
+    return audits.motion_threshold_pairs(Workload(spark, folder).bold_raw)
+
+
+def high_motion_scans(spark: SparkSession, folder: str, cutoff: float = 50.0) -> DataFrame:
+    """Functional scans whose high-motion share at 0.2 mm exceeds the cut-off."""
+    return audits.high_motion_scans(Workload(spark, folder).bold_scans, cutoff)
+
+
+# --------------------------------------------------------------------------
+# Reports
+# --------------------------------------------------------------------------
+
+def monthly_scan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanning throughput per study, site, modality and month."""
+    w = Workload(spark, folder)
+    return reports.monthly_scan_counts(w.anat_scans, w.bold_scans)
+
+
+def phantom_monthly_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly medians of travelling-phantom metrics per site."""
+    return reports.phantom_monthly_medians(Workload(spark, folder).measurements)
+
+
+def participant_scan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per participant: dates, visits and scans of each modality."""
+    w = Workload(spark, folder)
+    return reports.participant_scan_history(w.anat_scans, w.bold_scans)
+
+
+def visit_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between a participant's consecutive visits."""
+    return reports.visit_intervals(Workload(spark, folder).sessions)
+
+
+def metric_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-bin histograms of every metric per study and site."""
+    return reports.metric_histograms(Workload(spark, folder).measurements)
+
+
+def approx_subject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct participants per study, site and modality."""
+    w = Workload(spark, folder)
+    return reports.approx_subject_counts(w.anat_scans, w.bold_scans)
+
+
+def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of every metric per study and site."""
+    return reports.approx_metric_quartiles(Workload(spark, folder).measurements)

@@ -414,3 +414,183 @@ FROM (
   WHERE u.value IS NOT NULL
   GROUP BY u.column_name, u.value
 )""")
+
+_SCANS_BOTH = """
+scans_both AS (
+  SELECT 'anat' AS src, modality, study, site, subject_id, session_id, bids_name, file_name, line_no,
+         new_id, date, scan_type, CAST(NULL AS VARCHAR) AS fd_threshold, CAST(NULL AS DOUBLE) AS fd_perc
+  FROM anat_scans
+  UNION ALL
+  SELECT 'bold', modality, study, site, subject_id, session_id, bids_name, file_name, line_no,
+         new_id, date, scan_type, fd_threshold, fd_perc
+  FROM bold_scans
+)"""
+
+SCANS_WITHOUT_SESSION_SQL = f"WITH {SCAN_CTES}, {_SCANS_BOTH}\n" + """
+SELECT modality, study, site, subject_id, session_id, bids_name, file_name, line_no
+FROM scans_both WHERE new_id IS NULL"""
+
+SESSIONS_WITHOUT_SCANS_SQL = f"WITH {SCAN_CTES}, {_SCANS_BOTH}\n" + """
+SELECT new_id, study, site, participant_id, visit, date, scanner, inserted_at, diagnosis
+FROM sessions s
+WHERE NOT EXISTS (SELECT 1 FROM scans_both b WHERE b.new_id = s.new_id)"""
+
+REGISTRY_SESSION_MISMATCH_SQL = with_sessions("""
+SELECT DISTINCT new_id, 'registry_only' AS kind FROM registry r
+WHERE NOT EXISTS (SELECT 1 FROM sessions s WHERE s.new_id = r.new_id)
+UNION ALL
+SELECT DISTINCT new_id, 'session_only' FROM sessions s
+WHERE study = 'SPINS' AND visit = '01'
+  AND NOT EXISTS (SELECT 1 FROM registry r WHERE r.new_id = s.new_id)""")
+
+
+def _state(m: str) -> str:
+    return (f"CASE WHEN {m} IS NULL THEN 'null' WHEN isnan({m}) THEN 'NaN' "
+            f"ELSE CAST({m} AS VARCHAR) END")
+
+
+def _repeats(table: str, metrics, pattern: str, mod: str) -> str:
+    diff = " OR ".join(f"count(DISTINCT {_state(m)}) > 1" for m in metrics)
+    return f"""
+  SELECT '{mod}' AS modality, upper(string_split(file_name, '/')[-1]) AS file_base, bids_name,
+         CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
+         ({diff}) AS differing
+  FROM {table}
+  WHERE regexp_matches(string_split(file_name, '/')[-1], '{pattern}')
+  GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+
+REPEATED_SCAN_NAMES_SQL = (_repeats("anat_metrics", _ANAT_METRICS, "_T.w\\.tsv$", "anat")
+                           + "\nUNION ALL" + _repeats("bold_metrics", _BOLD_METRICS, "_bold\\.tsv$", "bold"))
+
+VISIT_COMPLETENESS_SQL = with_scans("""
+SELECT v.new_id, v.study, v.site, v.participant_id, v.visit,
+       CAST(coalesce(a.anat_scans, 0) AS BIGINT) AS anat_scans,
+       CAST(coalesce(a.t1w_scans, 0) AS BIGINT) AS t1w_scans,
+       CAST(coalesce(b.bold_scans, 0) AS BIGINT) AS bold_scans,
+       CAST(coalesce(b.rest_scans, 0) AS BIGINT) AS rest_scans
+FROM (SELECT new_id, min(study) AS study, min(site) AS site, min(participant_id) AS participant_id,
+             min(visit) AS visit FROM sessions GROUP BY new_id) v
+LEFT JOIN (SELECT new_id, count(DISTINCT bids_name) AS anat_scans,
+                  count(DISTINCT CASE WHEN scan_type = 'T1w' THEN bids_name END) AS t1w_scans
+           FROM anat_scans WHERE new_id IS NOT NULL GROUP BY new_id) a ON a.new_id = v.new_id
+LEFT JOIN (SELECT new_id, count(DISTINCT bids_name) AS bold_scans,
+                  count(DISTINCT CASE WHEN scan_type = 'rest' THEN bids_name END) AS rest_scans
+           FROM bold_scans WHERE new_id IS NOT NULL GROUP BY new_id) b ON b.new_id = v.new_id""")
+
+GROUP_RULE_AUDIT_SQL = with_sessions("""
+SELECT DISTINCT d.new_id, d.study, d.participant_id, d.registry_diagnosis, s.diagnosis,
+       CAST(d.rule AS INTEGER) AS rule,
+       CASE WHEN d.rule IS NOT NULL THEN 'rule' WHEN d.registry_diagnosis IS NOT NULL THEN 'registry'
+            ELSE 'default' END AS source
+FROM (SELECT *, coalesce(CASE rule WHEN 1 THEN 'Pilot' WHEN 2 THEN 'Control'
+                            WHEN 3 THEN 'Travelling Phantom' WHEN 4 THEN 'Pilot'
+                            WHEN 5 THEN 'Control' WHEN 6 THEN 'Pilot' WHEN 7 THEN 'Control'
+                            ELSE registry_diagnosis END, 'Case') AS final_group
+      FROM sessions_detail) d,
+     LATERAL (SELECT d.final_group AS diagnosis) s""")
+
+DATE_REPAIR_AUDIT_SQL = with_sessions("""
+SELECT new_id, logged_date, date, date IS NOT NULL AS repaired
+FROM sessions_detail WHERE logged_date IN (DATE '1900-01-01', DATE '1990-01-01')""")
+
+SESSION_FANOUT_REPORT_SQL = with_scans("""
+SELECT m.new_id, CAST(m.session_rows AS BIGINT) AS session_rows,
+       CAST(coalesce(r.registry_rows, 0) AS BIGINT) AS registry_rows,
+       CAST(coalesce(c.scan_rows, 0) AS BIGINT) AS scan_rows,
+       CAST(coalesce(c.scan_rows, 0) * (m.session_rows - 1) AS BIGINT) AS extra_rows
+FROM (SELECT new_id, count(*) AS session_rows FROM sessions GROUP BY new_id HAVING count(*) > 1) m
+LEFT JOIN (SELECT new_id, count(*) AS registry_rows FROM registry GROUP BY new_id) r ON r.new_id = m.new_id
+LEFT JOIN (SELECT new_id, count(*) AS scan_rows FROM (
+             SELECT DISTINCT new_id, file_name, line_no FROM anat_scans WHERE new_id IS NOT NULL
+             UNION SELECT DISTINCT new_id, file_name, line_no FROM bold_scans WHERE new_id IS NOT NULL)
+           GROUP BY new_id) c ON c.new_id = m.new_id""")
+
+SESSION_ID_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT subject_id, study, date, scanner, inserted_at,
+         CASE WHEN subject_id IS NULL THEN 'null_id'
+              WHEN contains(subject_id, '_PHA_') THEN 'calibration'
+              WHEN len(string_split(trim(subject_id), '_')) <> 5
+                OR list_contains(string_split(trim(subject_id), '_'), '') THEN 'pieces'
+              WHEN date IS NULL THEN 'no_date' END AS reason
+  FROM session_logs
+) WHERE reason IS NOT NULL"""
+
+LATE_SESSION_ARRIVALS_SQL = f"WITH {_SPLIT}\n" + """
+SELECT DISTINCT new_id, study, date, inserted_at, lag FROM (
+  SELECT coalesce(p[1], 'NA') || '_' || coalesce(p[2], 'NA') || '_' || coalesce(p[3], 'NA')
+           || '_' || coalesce(p[4], 'NA') AS new_id, study, date, inserted_at,
+         CAST(floor((epoch_us(inserted_at) - (date - DATE '1970-01-01') * 86400000000) / 86400000000.0) AS INTEGER) AS lag
+  FROM split_ids
+  WHERE (subject_id IS NULL OR NOT contains(subject_id, '_PHA_'))
+    AND date IS NOT NULL AND date NOT IN (DATE '1900-01-01', DATE '1990-01-01')
+) WHERE lag > 30"""
+
+MOTION_THRESHOLD_PAIRS_SQL = """
+SELECT folder, study, bids_name,
+       max(CASE WHEN code = '02mm' AND NOT isnan(fd_num) THEN fd_num END) AS fd_num_02,
+       max(CASE WHEN code = '02mm' AND NOT isnan(fd_perc) THEN fd_perc END) AS fd_perc_02,
+       max(CASE WHEN code = '05mm' AND NOT isnan(fd_num) THEN fd_num END) AS fd_num_05,
+       max(CASE WHEN code = '05mm' AND NOT isnan(fd_perc) THEN fd_perc END) AS fd_perc_05
+FROM (
+  SELECT coalesce(regexp_extract(file_name, '^(.*)/[^/]*$', 1), '') AS folder,
+         upper(string_split(regexp_replace(string_split(file_name, '/')[-1], '\\.tsv$', ''), '_')[1]) AS study,
+         string_split(regexp_replace(string_split(file_name, '/')[-1], '\\.tsv$', ''), '_')[2] AS code,
+         bids_name, fd_num, fd_perc
+  FROM bold_metrics WHERE regexp_matches(string_split(file_name, '/')[-1], '_bold\\.tsv$')
+) WHERE code IN ('02mm', '05mm')
+GROUP BY folder, study, bids_name"""
+
+HIGH_MOTION_SCANS_SQL = with_scans("""
+SELECT study, site, diagnosis, new_id, bids_name, scan_type, max(fd_perc) AS max_fd_perc
+FROM bold_scans WHERE fd_threshold = '0.2 mm' AND fd_perc IS NOT NULL AND NOT isnan(fd_perc) AND fd_perc > 50
+GROUP BY study, site, diagnosis, new_id, bids_name, scan_type""")
+
+MONTHLY_SCAN_COUNTS_SQL = f"WITH {SCAN_CTES}, {_SCANS_BOTH}\n" + """
+SELECT study, site, modality, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(count(DISTINCT bids_name) AS BIGINT) AS scans,
+       CAST(count(DISTINCT subject_id) AS BIGINT) AS participants,
+       CAST(count(DISTINCT new_id) AS BIGINT) AS visits
+FROM scans_both WHERE date IS NOT NULL
+GROUP BY study, site, modality, month"""
+
+PARTICIPANT_SCAN_HISTORY_SQL = f"WITH {SCAN_CTES}, {_SCANS_BOTH}\n" + """
+SELECT study, site, subject_id, min(date) AS first_date, max(date) AS last_date,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS visits,
+       CAST(count(DISTINCT CASE WHEN src = 'anat' THEN bids_name END) AS BIGINT) AS anat_scans,
+       CAST(count(DISTINCT CASE WHEN src = 'bold' THEN bids_name END) AS BIGINT) AS bold_scans
+FROM scans_both GROUP BY study, site, subject_id"""
+
+VISIT_INTERVALS_SQL = with_sessions("""
+SELECT study, site, participant_id, visit, new_id, visit_date,
+       CAST(visit_date - lag(visit_date) OVER (PARTITION BY study, site, participant_id
+                                               ORDER BY visit ASC NULLS LAST, new_id) AS INTEGER)
+         AS days_since_previous
+FROM (SELECT new_id, min(study) AS study, min(site) AS site, min(participant_id) AS participant_id,
+             min(visit) AS visit, max(date) AS visit_date
+      FROM sessions GROUP BY new_id HAVING max(date) IS NOT NULL)""")
+
+PHANTOM_MONTHLY_MEDIANS_SQL = (
+    f"WITH {LONG_CTES}, {_STD},\n"
+    "phantom AS (SELECT site, modality, metric, CAST(date_trunc('month', date) AS DATE) AS month, measurement\n"
+    "            FROM std_rows WHERE diagnosis = 'Travelling Phantom' AND date IS NOT NULL),\n"
+    + _box('phantom', ('site', 'modality', 'metric', 'month'), 'measurement')
+    + "\nSELECT site, modality, metric, month, n, median FROM box_stats")
+
+METRIC_HISTOGRAMS_SQL = (
+    f"WITH {LONG_CTES}, {_STD}\n" + """
+SELECT modality, metric, study, site, bin,
+       lo + bin * (hi - lo) / 20.0 AS bin_low,
+       CASE WHEN bin = 19 THEN hi ELSE lo + (bin + 1) * (hi - lo) / 20.0 END AS bin_high,
+       CAST(count(*) AS BIGINT) AS count
+FROM (
+  SELECT r.modality, r.metric, r.study, r.site, g.lo, g.hi,
+         CAST(CASE WHEN g.hi = g.lo THEN 0
+                   ELSE least(floor(20 * (r.measurement - g.lo) / (g.hi - g.lo)), 19) END AS INTEGER) AS bin
+  FROM std_rows r
+  JOIN (SELECT modality, metric, min(measurement) AS lo, max(measurement) AS hi FROM std_rows
+        WHERE measurement IS NOT NULL AND NOT isnan(measurement) GROUP BY modality, metric) g
+    ON r.modality IS NOT DISTINCT FROM g.modality AND r.metric = g.metric
+  WHERE r.measurement IS NOT NULL AND NOT isnan(r.measurement)
+) GROUP BY modality, metric, study, site, bin, lo, hi""")
