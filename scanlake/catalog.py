@@ -59,6 +59,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "metric_histograms": jobs.metric_histograms,
     "approx_subject_counts": jobs.approx_subject_counts,
     "approx_metric_quartiles": jobs.approx_metric_quartiles,
+    "startup_load": jobs.startup_load,
+    "incremental_metric_merge": jobs.incremental_metric_merge,
+    "extract_csv_export": jobs.extract_csv_export,
 }
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlake.plans import audits, etl, reports, views
+from scanlake.config import run_folder
+from scanlake.plans import audits, etl, loads, reports, views
 from scanlake.plans.workload import Workload
 from scanlake.profile import Selection
+from scanlake.sources import text
 
 
 # --------------------------------------------------------------------------
@@ -338,3 +340,31 @@ def approx_subject_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of every metric per study and site."""
     return reports.approx_metric_quartiles(Workload(spark, folder).measurements)
+
+
+# --------------------------------------------------------------------------
+# Loads that write tables
+# --------------------------------------------------------------------------
+
+def startup_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five cleaned tables and report the rows written to each.
+
+    The output folder is stable for a given input folder (under the shared
+    folder unless given), so a rerun replaces the earlier output.
+    """
+    out_dir = out_dir or run_folder(spark, f"tables/{loads.folder_key(folder)}")
+    return loads.startup_load(spark, folder, out_dir)
+
+
+def incremental_metric_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each batch of metric files into the stored long table; returns the store."""
+    return loads.incremental_metric_merge(spark, folder)
+
+
+def extract_csv_export(spark: SparkSession, folder: str, kind: str = "anat",
+                       out_dir: str | None = None) -> DataFrame:
+    """Write an extract as one CSV file and return the file read back with its types."""
+    extract = anat_extract(spark, folder) if kind == "anat" else bold_extract(spark, folder)
+    out_dir = out_dir or run_folder(spark, f"exports/{loads.folder_key(folder)}")
+    path = text.write_csv(extract, f"{out_dir}/{kind}.csv", single_file=True)
+    return text.read_csv_like(spark, path, extract)

@@ -594,3 +594,14 @@ FROM (
     ON r.modality IS NOT DISTINCT FROM g.modality AND r.metric = g.metric
   WHERE r.measurement IS NOT NULL AND NOT isnan(r.measurement)
 ) GROUP BY modality, metric, study, site, bin, lo, hi""")
+
+INCREMENTAL_METRIC_MERGE_SQL = LONG_METRIC_TABLE_SQL
+
+EXTRACT_CSV_EXPORT_SQL = ANAT_EXTRACT_SQL
+
+STARTUP_LOAD_SQL = with_long("""
+SELECT 'registry' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM registry
+UNION ALL SELECT 'sessions', CAST(count(*) AS BIGINT) FROM sessions
+UNION ALL SELECT 'anat_scans', CAST(count(*) AS BIGINT) FROM anat_scans
+UNION ALL SELECT 'bold_scans', CAST(count(*) AS BIGINT) FROM bold_scans
+UNION ALL SELECT 'measurements', CAST(count(*) AS BIGINT) FROM measurements""")
