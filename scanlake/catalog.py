@@ -62,6 +62,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "startup_load": jobs.startup_load,
     "incremental_metric_merge": jobs.incremental_metric_merge,
     "extract_csv_export": jobs.extract_csv_export,
+    "metric_stream_ingest": jobs.metric_stream_ingest,
+    "session_stream_upsert": jobs.session_stream_upsert,
+    "daily_session_counts_stream": jobs.daily_session_counts_stream,
 }
 
 

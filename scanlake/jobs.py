@@ -11,12 +11,14 @@ given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scanlake.config import run_folder
+from scanlake.config import run_folder, shared_dir
 from scanlake.plans import audits, etl, loads, reports, views
 from scanlake.plans.workload import Workload
 from scanlake.profile import Selection
-from scanlake.sources import text
+from scanlake.sources import tables, text
+from scanlake.streaming import jobs as streams
 
 
 # --------------------------------------------------------------------------
@@ -368,3 +370,45 @@ def extract_csv_export(spark: SparkSession, folder: str, kind: str = "anat",
     out_dir = out_dir or run_folder(spark, f"exports/{loads.folder_key(folder)}")
     path = text.write_csv(extract, f"{out_dir}/{kind}.csv", single_file=True)
     return text.read_csv_like(spark, path, extract)
+
+
+# --------------------------------------------------------------------------
+# Streaming loads (run to completion over the rows available now)
+# --------------------------------------------------------------------------
+
+def _stream_base(spark: SparkSession, folder: str, job: str) -> str:
+    shared_dir(spark)
+    return run_folder(spark, f"streams/{loads.folder_key(folder)}/{job}")
+
+
+def metric_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the metric inputs into the long table; returns the table once caught up."""
+    w = Workload(spark, folder)
+    base = _stream_base(spark, folder, "metric_ingest")
+    query = streams.metric_ingest(
+        streams.stream_table(spark, folder, tables.ANAT_METRICS),
+        streams.stream_table(spark, folder, tables.BOLD_METRICS),
+        w.sessions, f"{base}/long", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/long").select(*etl.LONG_COLUMNS)
+
+
+def session_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream session log rows into the upserted session table; returns it once caught up."""
+    w = Workload(spark, folder)
+    base = _stream_base(spark, folder, "session_upsert")
+    query = streams.session_upsert(
+        streams.stream_table(spark, folder, tables.SESSION_LOGS), w.registry_raw,
+        f"{base}/state", f"{base}/sessions", f"{base}/checkpoint")
+    query.awaitTermination()
+    return streams.read_session_store(spark, f"{base}/sessions")
+
+
+def daily_session_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running distinct-visit counts per study, site and day over the session stream."""
+    base = _stream_base(spark, folder, "daily_counts")
+    query = streams.daily_counts(streams.stream_table(spark, folder, tables.SESSION_LOGS),
+                                 f"{base}/counts", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/counts").select(
+        "study", "site", "day", F.col("visits").cast("long").alias("visits"))

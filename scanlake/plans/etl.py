@@ -140,7 +140,13 @@ def sessions_detailed(logs: DataFrame, registry: DataFrame,
     ``mri_doa``, ``registry_diagnosis`` and ``rule`` (the number of the
     override rule that decided the group, or null).
     """
-    latest = latest_sessions(logs, profile)
+    return sessions_detailed_from_prepared(prepare_session_rows(logs, profile), registry, profile)
+
+
+def sessions_detailed_from_prepared(prepared: DataFrame, registry: DataFrame,
+                                    profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
+    """:func:`sessions_detailed` from rows already prepared and de-duplicated."""
+    latest = latest_per_key(prepared.select(*PREPARED_SESSION_COLUMNS), "new_id", "date")
     reg = registry_table(registry, profile).withColumnRenamed("diagnosis", "registry_diagnosis")
     joined = latest.join(reg, "new_id", "left")
     rules = group_rule_conditions(profile)

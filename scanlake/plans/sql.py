@@ -605,3 +605,17 @@ UNION ALL SELECT 'sessions', CAST(count(*) AS BIGINT) FROM sessions
 UNION ALL SELECT 'anat_scans', CAST(count(*) AS BIGINT) FROM anat_scans
 UNION ALL SELECT 'bold_scans', CAST(count(*) AS BIGINT) FROM bold_scans
 UNION ALL SELECT 'measurements', CAST(count(*) AS BIGINT) FROM measurements""")
+
+METRIC_STREAM_INGEST_SQL = LONG_METRIC_TABLE_SQL
+
+SESSION_STREAM_UPSERT_SQL = SESSION_TABLE_SQL
+
+DAILY_SESSION_COUNTS_STREAM_SQL = f"WITH {_SPLIT}\n" + """
+SELECT study, site, day, CAST(count(*) AS BIGINT) AS visits FROM (
+  SELECT DISTINCT study, p[2] AS site, date AS day,
+         coalesce(p[1], 'NA') || '_' || coalesce(p[2], 'NA') || '_' || coalesce(p[3], 'NA')
+           || '_' || coalesce(p[4], 'NA') AS new_id
+  FROM split_ids
+  WHERE (subject_id IS NULL OR NOT contains(subject_id, '_PHA_'))
+    AND date IS NOT NULL AND date NOT IN (DATE '1900-01-01', DATE '1990-01-01')
+) GROUP BY study, site, day"""
