@@ -65,6 +65,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "metric_stream_ingest": jobs.metric_stream_ingest,
     "session_stream_upsert": jobs.session_stream_upsert,
     "daily_session_counts_stream": jobs.daily_session_counts_stream,
+    "site_predictability": jobs.site_predictability,
+    "scan_anomaly_model": jobs.scan_anomaly_model,
+    "site_harmonization": jobs.site_harmonization,
 }
 
 

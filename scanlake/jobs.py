@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.config import run_folder, shared_dir
-from scanlake.plans import audits, etl, loads, reports, views
+from scanlake.plans import audits, etl, loads, models, reports, views
 from scanlake.plans.workload import Workload
 from scanlake.profile import Selection
 from scanlake.sources import tables, text
@@ -412,3 +412,24 @@ def daily_session_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(f"{base}/counts").select(
         "study", "site", "day", F.col("visits").cast("long").alias("visits"))
+
+
+# --------------------------------------------------------------------------
+# Models of site effects and abnormal scans
+# --------------------------------------------------------------------------
+
+def site_predictability(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of predicting a scan's site from its quality metrics."""
+    w = Workload(spark, folder)
+    return models.site_predictability(w.anat_scans, w.bold_scans)
+
+
+def scan_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Mahalanobis abnormality of every scan row within its modality and scan type."""
+    w = Workload(spark, folder)
+    return models.scan_anomaly_model(w.anat_scans, w.bold_scans)
+
+
+def site_harmonization(spark: SparkSession, folder: str) -> DataFrame:
+    """Site location and scale effects per metric, and site-adjusted measurements."""
+    return models.site_harmonization(Workload(spark, folder).measurements)
