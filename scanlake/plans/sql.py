@@ -619,3 +619,22 @@ SELECT study, site, day, CAST(count(*) AS BIGINT) AS visits FROM (
   WHERE (subject_id IS NULL OR NOT contains(subject_id, '_PHA_'))
     AND date IS NOT NULL AND date NOT IN (DATE '1900-01-01', DATE '1990-01-01')
 ) GROUP BY study, site, day"""
+
+SCAN_FLAG_REPORT_SQL = (
+    f"WITH {LONG_CTES}, {_STD}, {_box('std_rows', _OUT_KEYS, 'measurement')}, {_SCANS_BOTH},\n"
+    "outlier_rows AS (\n"
+    "  SELECT r.modality, r.file_name, r.line_no, count(DISTINCT r.metric) AS cnt\n"
+    "  FROM std_rows r JOIN box_stats b ON "
+    + " AND ".join(f"r.{c} IS NOT DISTINCT FROM b.{c}" for c in _OUT_KEYS)
+    + "\n  WHERE NOT isnan(r.measurement)\n"
+    "    AND (r.measurement < b.lower_whisker OR r.measurement > b.upper_whisker)\n"
+    "  GROUP BY r.modality, r.file_name, r.line_no)\n"
+    """SELECT s.modality, s.file_name, s.line_no, min(s.bids_name) AS bids_name, min(s.study) AS study,
+       min(s.site) AS site, bool_or(s.new_id IS NULL) AS no_session,
+       CAST(coalesce(max(o.cnt), 0) AS BIGINT) AS outlier_metrics,
+       coalesce(bool_or(s.src = 'bold' AND s.fd_threshold = '0.2 mm' AND NOT isnan(s.fd_perc)
+                        AND s.fd_perc > 50), false) AS high_motion
+FROM scans_both s
+LEFT JOIN outlier_rows o ON s.modality IS NOT DISTINCT FROM o.modality
+                        AND s.file_name = o.file_name AND s.line_no = o.line_no
+GROUP BY s.modality, s.file_name, s.line_no""")
