@@ -1,4 +1,4 @@
-"""The registry of jobs by name, and the reference SQL that states their results."""
+"""The registry of jobs by name, and the SQL that states their results."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Job name to the DuckDB SQL that returns the same rows."""
     out = {}
     for name in JOBS:

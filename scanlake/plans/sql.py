@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect.
+"""SQL statements of the jobs' results, in DuckDB's dialect.
 
 Each constant states in plain SQL what one job returns, over the four raw
 inputs registered as views named ``enrolment_records``, ``session_logs``,

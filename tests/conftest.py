@@ -59,7 +59,7 @@ def odd_dir():
 
 
 def run_sql(folder: str, sql: str):
-    """Run reference SQL on DuckDB over the four inputs; rows as tuples."""
+    """Run a SQL statement on DuckDB over the four inputs; rows as tuples."""
     import duckdb
 
     con = duckdb.connect()

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as the SQL on DuckDB.
+"""Every job that has a SQL statement of its result returns the same rows as the SQL on DuckDB.
 
 Run on the smallest scale and on the folder of odd rows (nulls, repeated
 rows, repeated keys), where the null handling of the cleaning rules shows.
@@ -11,7 +11,7 @@ import pytest
 from scanlake import catalog
 from tests.conftest import assert_same_rows
 
-CASES = sorted(catalog.reference_sql().items())
+CASES = sorted(catalog.result_sql().items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
