@@ -39,29 +39,29 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def rank_in_class(df: DataFrame, keys: list[str], order: list[str], rows: int,
-                  rows_per_part: int = 200_000) -> DataFrame:
+def rank_in_class(df: DataFrame, keys: list[str], order: list[str],
+                  rows_per_part: int = 10_000) -> DataFrame:
     """Add ``rank``: each row's 0-based position within its class, in no task whole.
 
-    A class is split over parts by a hash of ``order``; rows are numbered
+    A large class is split over parts by a hash of ``order``; rows are numbered
     within their part, and a small table of part sizes gives each part its
     first rank.  ``order`` must tell rows of a class apart for the ranks to
-    be the same on every run.  ``rows`` is the number of rows, which sets how
-    many parts a class may have.
+    be the same on every run.
     """
-    parts = max(1, -(-rows // rows_per_part))
-    part = F.pmod(F.xxhash64(*order), F.lit(parts)).alias("_part")
-    dealt = df.select("*", part)
-    sizes = dealt.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    def beside(table: DataFrame, names: list[str]) -> tuple[DataFrame, object]:
+        renamed = table.withColumnsRenamed({k: f"_k{i}" for i, k in enumerate(names)})
+        same = F.lit(True)
+        for i, k in enumerate(names):
+            same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        return renamed, same
+
+    classes, same = beside(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_class")), keys)
+    parts = F.ceil(F.col("_class") / rows_per_part)
+    dealt = df.join(classes, same).select(*df.columns, F.pmod(F.xxhash64(*order), parts).alias("_part"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                          F.col("_part").alias("_p"),
-                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    sizes = dealt.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    firsts, same = beside(sizes, [*keys, "_part"])
     within = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
-    numbered = dealt.select("*", within.alias("_row"))
-    same = F.col("_part") == F.col("_p")
-    for i, k in enumerate(keys):
-        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    return (numbered.join(firsts, same)
-            .withColumn("rank", (F.col("_first") + F.col("_row") - 1).cast("long"))
-            .drop("_part", "_p", "_n", "_first", "_row", *[f"_k{i}" for i in range(len(keys))]))
+    return dealt.withColumn("_row", within).join(firsts, same).select(
+        *df.columns, (F.col("_first") + F.col("_row") - 1).cast("long").alias("rank"))

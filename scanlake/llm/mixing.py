@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = placed.join(chosen, F.col("source").eqNullSafe(F.col("_s"))).select(
         F.col("source").alias("_s"), F.col("size").alias("_z"), "ahead", "source_size", "target",
         "_rate", "start")
-    ranked = rank_in_class(sized, ["source", "size"], ["doc_id"], sized.count())
+    ranked = rank_in_class(sized, ["source", "size"], ["doc_id"])
     copies = crossed(F.col("ahead") + F.col("rank"), F.lit(1), F.col("_rate"), F.col("start"))
     return ranked.join(placed, F.col("source").eqNullSafe(F.col("_s"))
                        & (F.col("size") == F.col("_z"))).select(

@@ -116,7 +116,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
               pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     moves = spark.createDataFrame(best_fit_moves(counts, capacity), MOVES)
     moves = moves.withColumnRenamed("length", "_length")
-    ranked = rank_in_class(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], sum(counts.values()))
+    ranked = rank_in_class(pieces, ["length"], ["doc_id", "piece", "ids_crc32"])
     return ranked.join(moves, (F.col("length") == F.col("_length")) & (F.col("rank") >= F.col("from_rank"))
                        & (F.col("rank") < F.col("to_rank"))).select(
         *pieces.columns, (F.col("first_sequence") + F.col("rank") - F.col("from_rank")).alias("sequence_id"),
