@@ -8,16 +8,21 @@ for each coordinate (Li and Li 2022, "C-MinHash").  Bands of coordinates
 propose documents that may be alike.
 
 Documents with equal sets are joined at once and stand for each other from
-then on.  In each band's group only the first member is paired with the
-others; once these links are confirmed and followed, the members of a group
-that are still apart are paired with each other, so large groups of copies
-need few pairs and no proposed link is lost.  A pair is linked if its sets,
-compared in full, reach ``similarity``.  With the default bands a pair at the
-threshold is missed with a chance below 1 in 50,000.
+then on.  In each band's group every member is first paired with one centre,
+the member with the fewest shingles that no other has.  Copies that were
+changed independently share nothing but what the original had, so whoever is
+alike to any of them is alike to the centre too.  Once these links are
+confirmed and followed, members of a group that are still apart are paired
+with each other, so large groups need few pairs and no proposed link is lost.
+In groups of more than ``crowd`` members, pairs that cannot reach
+``similarity`` are told by the shingles that only one of them has, without
+comparing them.  A pair is linked if its sets, compared in full, are alike
+enough.  With the default bands a pair at the threshold is missed with a
+chance below 1 in 50,000.
 
 A row's ``component_id`` is the smallest id it is linked with, over any
-number of steps.  Rows that repeat an id count as one document, with the set
-of the row whose set has the smallest hash; rows with a null id have no links.
+number of steps.  Rows that repeat an id are looked at one by one, each by its own text;
+rows with a null id have no links.
 """
 
 from __future__ import annotations
@@ -102,19 +107,26 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, sets_of: DataFrame, words: int,
-                    similarity: float) -> DataFrame:
-    """Those of ``pairs`` (a < b) whose full sets are alike enough.
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and how many of its shingles no other of the given sets has."""
+    places = sets.select("doc_id", F.explode("shingles").alias("s"))
+    once = places.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
 
-    ``sets_of`` tells which set each id stands for, to read one text per set.
+
+def may_reach(size: str, own: str, other_own: str, percent: int):
+    """Whether a set can be alike to one that has ``other_own`` shingles of its own.
+
+    What only one of two sets has is never shared and always in the union.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    chosen = docs.join(ids, "doc_id", "left_semi")
-    sets = save(shingle_sets(chosen, words).join(sets_of, "doc_id", "left_semi"), "near-sets")
+    return 100 * (F.col(size) - F.col(own)) >= percent * (F.col(size) + F.col(other_own))
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a < b) whose full sets are alike enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b"))
     shared = F.size(F.array_intersect("sa", "sb"))
-    percent = round(similarity * 100)
     return both.filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
@@ -143,7 +155,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, bands: int = 28,
-                    band_size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    band_size: int = 5, crowd: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row."""
     texts = id_and_text(docs, id_col, text_col)
     signed = save(signatures(texts, words, bands, band_size), "near-signatures")
@@ -152,29 +164,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     classes = save(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets)
                    .agg(F.min("doc_id").alias("first_id")), "near-classes")
     standing = signed.join(classes.select(F.col("first_id").alias("doc_id"), *sets), ["doc_id", *sets],
-                           "left_semi").select("doc_id", "bands")
-    groups = save(standing.select("doc_id", F.explode("bands").alias("band")).distinct(), "near-bands")
-    sets_of = classes.select(F.col("first_id").alias("doc_id")).distinct()
-
-    firsts = groups.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a < z")
-    pairs = save(groups.join(firsts, "band").filter("doc_id > a")
-                 .select("a", F.col("doc_id").alias("b")).distinct(), "near-pairs")
-    links = save(confirmed_links(pairs, texts, sets_of, words, similarity), "near-confirmed")
+                           "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    counts = standing.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    groups = save(standing.join(counts, "band"), "near-groups")
+    percent = round(similarity * 100)
+
+    members = groups.select("doc_id").distinct()
+    full = save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words), "near-sets")
+    crowded = groups.filter(F.col("members") > crowd).select("doc_id").distinct()
+    own = own_shingles(full.join(crowded, "doc_id", "left_semi"))
+    sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    centre = F.min(F.struct("own", "doc_id")).alias("c")
+    centres = sized.groupBy("band").agg(centre).select("band", F.col("c.doc_id").alias("centre"),
+                                                       F.col("c.own").alias("least_own"))
+    near = save(sized.join(centres, "band").filter(
+        (F.col("doc_id") == F.col("centre")) | may_reach("n_shingles", "own", "least_own", percent)), "near-reach")
+    pairs = near.filter("doc_id <> centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    links = save(confirmed_links(pairs, full, percent), "near-confirmed")
     found = connected(links)
 
     # Groups whose members are still in several components: pair those apart.
-    placed = groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+    placed = near.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")) \
         .filter("a < z").select("band")
-    apart = save(placed.join(split, "band"), "near-apart")
-    left = apart.select("band", F.col("doc_id").alias("p"), F.col("component").alias("cp"))
-    right = apart.select("band", F.col("doc_id").alias("q"), F.col("component").alias("cq"))
-    rest = left.join(right, "band").filter("cp < cq").select(
-        F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
-    rest = save(rest.join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-    more = confirmed_links(rest, texts, sets_of, words, similarity)
-    found = connected(links.union(more))
+    apart = save(placed.join(split, "band").select("band", "doc_id", "n_shingles", "own", "component"), "near-apart")
+    other = apart.select("band", *[F.col(c).alias(f"{c}_2") for c in apart.columns if c != "band"])
+    rest = apart.join(other, "band").filter(
+        (F.col("component") < F.col("component_2")) & may_reach("n_shingles", "own", "own_2", percent)
+        & may_reach("n_shingles_2", "own_2", "own", percent)).select(
+        F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
+    more = save(confirmed_links(rest, full, percent), "near-confirmed")
+    if not more.isEmpty():
+        found = connected(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     of_set = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first_id").alias("component_id"))
