@@ -173,7 +173,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     full = save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words), "near-sets")
     crowded = groups.filter(F.col("members") > crowd).select("doc_id").distinct()
     own = own_shingles(full.join(crowded, "doc_id", "left_semi"))
-    sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    # Own shingles are told apart among the members of crowded groups only.
+    known = F.when(F.col("members") > crowd, F.col("own"))
+    sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce(known, F.lit(0)))
     centre = F.min(F.struct("own", "doc_id")).alias("c")
     centres = sized.groupBy("band").agg(centre).select("band", F.col("c.doc_id").alias("centre"),
                                                        F.col("c.own").alias("least_own"))
