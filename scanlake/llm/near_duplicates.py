@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text, save
+from scanlake.llm.common import id_and_text, save, slices
 from scanlake.llm.words import WordHashes, mix, sequence_hashes
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -73,7 +73,7 @@ def signatures(docs: DataFrame, words: int, bands: int, band_size: int) -> DataF
     """Set size, set hash and band hashes per document."""
     def sign(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 s = shingle_set(text, words, hashes)
@@ -99,7 +99,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """The full shingle set of every document as an array of hashes."""
     def sets(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingle_set(t, words, hashes).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
                                              names=["doc_id", "shingles"])

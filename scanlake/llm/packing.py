@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text, rank_in_class, save
+from scanlake.llm.common import id_and_text, rank_in_class, save, slices
 from scanlake.llm.tokens import token_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -50,7 +50,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity:
 
     def pieces(batches):
         encoder = token_ids(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encoder.encode(text) + end

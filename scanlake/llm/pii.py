@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text
+from scanlake.llm.common import id_and_text, slices
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "credential")
 BASE_KINDS = KINDS[:4]
@@ -136,7 +136,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                ("end", pa.int32()), ("score", pa.float64())]))
 
     def find(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = [[dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t, min_score)]
                     for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)],

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text, save
+from scanlake.llm.common import id_and_text, save, slices
 from scanlake.llm.words import WordHashes, mix, sequence_hashes
 
 PHRASE = 8
@@ -56,7 +56,7 @@ def phrases_of(docs: DataFrame, window: int) -> DataFrame:
     """The distinct phrases that each document's windows choose."""
     def phrases(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             ids, shards, found = [], [], []
             for doc, text, shard in zip(*(c.to_pylist() for c in batch.columns)):
                 words = hashes.of(text.encode().split())
@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     texts = id_and_text(docs, id_col, text_col).join(found, "doc_id", "left")
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             counts, removed, kept_texts = [], [], []
             for text, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 words = text.encode().split()

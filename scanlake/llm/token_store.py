@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text
+from scanlake.llm.common import id_and_text, slices
 from scanlake.llm.tokens import token_ids
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("goes_on", pa.binary()), ("ranks", pa.binary())])
@@ -93,7 +93,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2,
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)],
                                               names=["part", "segment", "doc_ids", "offsets", "levels"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for doc, text, part in zip(*(c.to_pylist() for c in batch.columns)):
                 parts.append(encoder.encode(text) + end)
                 docs_.append(doc)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text, save
+from scanlake.llm.common import id_and_text, save, slices
 from scanlake.llm.quality import bounded_sample
 
 WORD = re.compile(r"[^\W_]+")
@@ -144,7 +144,7 @@ def find_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
     def find(batches):
         lexicon = Lexicon(terms)
         candidates = _candidates(lexicon)
-        for batch in batches:
+        for batch in slices(batches):
             rows = np.array([text_features(t, lexicon, candidates) for t in batch.column(1).to_pylist()],
                             float).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T.copy())],

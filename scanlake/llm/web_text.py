@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.llm.common import slices
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -160,7 +162,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row."""
     def extract(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = [main_text(h) if h else "" for h in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])

@@ -9,7 +9,7 @@ import xxhash
 class WordHashes(dict):
     """Hash of each word (UTF-8 bytes), remembered; forgets all once ``limit`` are held."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
