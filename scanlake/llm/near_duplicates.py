@@ -114,12 +114,13 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
 
 
-def may_reach(size: str, own: str, other_own: str, percent: int):
-    """Whether a set can be alike to one that has ``other_own`` shingles of its own.
+def may_reach(size, own, other_size, shared_at_most, percent: int):
+    """Whether a set can be alike to one of ``other_size``, of which it shares at most so much.
 
-    What only one of two sets has is never shared and always in the union.
+    What only one of two sets has is never shared and always in their union.
     """
-    return 100 * (F.col(size) - F.col(own)) >= percent * (F.col(size) + F.col(other_own))
+    shared = F.least(F.col(size) - F.col(own), shared_at_most)
+    return 100 * shared >= percent * (F.col(size) + other_size - shared)
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,11 +177,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     # Own shingles are told apart among the members of crowded groups only.
     known = F.when(F.col("members") > crowd, F.col("own"))
     sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce(known, F.lit(0)))
-    centre = F.min(F.struct("own", "doc_id")).alias("c")
-    centres = sized.groupBy("band").agg(centre).select("band", F.col("c.doc_id").alias("centre"),
-                                                       F.col("c.own").alias("least_own"))
+    centres = sized.groupBy("band").agg(
+        F.min(F.struct("own", "doc_id"))["doc_id"].alias("centre"), F.min("n_shingles").alias("smallest"))
+    shareable = F.col("n_shingles") - F.col("own")
+    any_size = F.greatest(F.col("smallest"), shareable)
     near = save(sized.join(centres, "band").filter(
-        (F.col("doc_id") == F.col("centre")) | may_reach("n_shingles", "own", "least_own", percent)), "near-reach")
+        (F.col("doc_id") == F.col("centre"))
+        | may_reach("n_shingles", "own", any_size, shareable, percent)), "near-reach")
     pairs = near.filter("doc_id <> centre").select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     links = save(confirmed_links(pairs, full, percent), "near-confirmed")
@@ -194,8 +197,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     apart = save(placed.join(split, "band").select("band", "doc_id", "n_shingles", "own", "component"), "near-apart")
     other = apart.select("band", *[F.col(c).alias(f"{c}_2") for c in apart.columns if c != "band"])
     rest = apart.join(other, "band").filter(
-        (F.col("component") < F.col("component_2")) & may_reach("n_shingles", "own", "own_2", percent)
-        & may_reach("n_shingles_2", "own_2", "own", percent)).select(
+        (F.col("component") < F.col("component_2"))
+        & may_reach("n_shingles", "own", F.col("n_shingles_2"), F.col("n_shingles_2") - F.col("own_2"), percent)
+    ).select(
         F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
     more = save(confirmed_links(rest, full, percent), "near-confirmed")
     if not more.isEmpty():
