@@ -9,14 +9,14 @@ propose documents that may be alike.
 
 Documents with equal sets are joined at once and stand for each other from
 then on.  In each band's group every member is first paired with one centre,
-the member with the fewest shingles that no other has.  Copies that were
+the member with the fewest rare shingles.  Copies that were
 changed independently share nothing but what the original had, so whoever is
 alike to any of them is alike to the centre too.  Once these links are
 confirmed and followed, members of a group that are still apart are paired
 with each other, so large groups need few pairs and no proposed link is lost.
-In groups of more than ``crowd`` members, pairs that cannot reach
-``similarity`` are told by the shingles that only one of them has, without
-comparing them.  A pair is linked if its sets, compared in full, are alike
+In groups of more than ``crowd`` members, two that are apart are compared if
+they have a shingle in common that at most ``rare_in`` members have, or if
+they could reach ``similarity`` without their rare shingles; no other two can.  A pair is linked if its sets, compared in full, are alike
 enough.  With the default bands a pair at the threshold is missed with a
 chance below 1 in 50,000.
 
@@ -107,11 +107,11 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and how many of its shingles no other of the given sets has."""
+def rare_shingles(sets: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and each of its shingles that at most ``most`` of the given sets have."""
     places = sets.select("doc_id", F.explode("shingles").alias("s"))
-    once = places.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
-    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    few = places.groupBy("s").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= most).select("s")
+    return places.join(few, "s")
 
 
 def may_reach(size, own, other_size, shared_at_most, percent: int):
@@ -156,7 +156,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, bands: int = 28,
-                    band_size: int = 5, crowd: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    band_size: int = 5, crowd: int = 20, rare_in: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row."""
     texts = id_and_text(docs, id_col, text_col)
     signed = save(signatures(texts, words, bands, band_size), "near-signatures")
@@ -173,34 +173,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     members = groups.select("doc_id").distinct()
     full = save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words), "near-sets")
     crowded = groups.filter(F.col("members") > crowd).select("doc_id").distinct()
-    own = own_shingles(full.join(crowded, "doc_id", "left_semi"))
-    # Own shingles are told apart among the members of crowded groups only.
+    rare = save(rare_shingles(full.join(crowded, "doc_id", "left_semi"), rare_in), "near-rare")
+    own = rare.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    # Rare shingles are told apart among the members of crowded groups only.
     known = F.when(F.col("members") > crowd, F.col("own"))
     sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce(known, F.lit(0)))
     centres = sized.groupBy("band").agg(
         F.min(F.struct("own", "doc_id"))["doc_id"].alias("centre"), F.min("n_shingles").alias("smallest"))
     shareable = F.col("n_shingles") - F.col("own")
     any_size = F.greatest(F.col("smallest"), shareable)
-    near = save(sized.join(centres, "band").filter(
-        (F.col("doc_id") == F.col("centre"))
-        | may_reach("n_shingles", "own", any_size, shareable, percent)), "near-reach")
-    pairs = near.filter("doc_id <> centre").select(
+    near = sized.join(centres, "band")
+    pairs = near.filter(F.col("doc_id") != F.col("centre")).select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     links = save(confirmed_links(pairs, full, percent), "near-confirmed")
     found = connected(links)
 
-    # Groups whose members are still in several components: pair those apart.
+    # Groups whose members are still in several components: pair those apart,
+    # either by a rare shingle that both have or by what they can share besides.
+    shareable = F.col("n_shingles") - F.col("own")
+    any_size = F.greatest(F.col("smallest"), shareable)
     placed = near.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")) \
         .filter("a < z").select("band")
-    apart = save(placed.join(split, "band").select("band", "doc_id", "n_shingles", "own", "component"), "near-apart")
-    other = apart.select("band", *[F.col(c).alias(f"{c}_2") for c in apart.columns if c != "band"])
-    rest = apart.join(other, "band").filter(
-        (F.col("component") < F.col("component_2"))
-        & may_reach("n_shingles", "own", F.col("n_shingles_2"), F.col("n_shingles_2") - F.col("own_2"), percent)
-    ).select(
-        F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
+    apart = save(placed.join(split, "band").select(
+        "band", "doc_id", "n_shingles", "own", "component",
+        may_reach("n_shingles", "own", any_size, shareable, percent).alias("reaches")), "near-apart")
+
+    def across(rows: DataFrame, key: str, alike) -> DataFrame:
+        other = rows.select(key, *[F.col(c).alias(f"{c}_2") for c in rows.columns if c != key])
+        return rows.join(other, key).filter((F.col("component") < F.col("component_2")) & alike).select(
+            F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
+
+    by_band = across(apart.filter("reaches").drop("reaches"), "band", may_reach(
+        "n_shingles", "own", F.col("n_shingles_2"), F.col("n_shingles_2") - F.col("own_2"), percent))
+    by_shingle = across(rare.join(apart.select("doc_id", "component").distinct(), "doc_id"), "s", F.lit(True))
+    rest = by_band.union(by_shingle).distinct()
     more = save(confirmed_links(rest, full, percent), "near-confirmed")
     if not more.isEmpty():
         found = connected(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
