@@ -125,6 +125,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048,
                    with_ids: bool = False, **columns) -> DataFrame:
-    """Tokenise, cut and pack ``docs``: one row per piece with its place."""
-    pieces = save(tokenised_pieces(docs, tokenizer, end_id, capacity, with_ids, **columns), "pack-pieces")
-    return pack(pieces, capacity)
+    """Tokenise, cut and pack ``docs``: one row per piece with its place.
+
+    The ids stay in the written table while places are found, and join them by row.
+    """
+    pieces = save(tokenised_pieces(docs, tokenizer, end_id, capacity, with_ids, **columns)
+                  .withColumn("row", F.monotonically_increasing_id()), "pack-pieces")
+    placed = pack(pieces.drop("ids"), capacity)
+    return (placed.join(pieces.select("row", "ids"), "row") if with_ids else placed).drop("row")
