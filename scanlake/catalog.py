@@ -3,71 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake import jobs
 from scanlake.plans import sql
 
+#: Every public function of :mod:`scanlake.jobs`.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "registry_table": jobs.registry_table,
-    "session_id_parse": jobs.session_id_parse,
-    "latest_session_per_visit": jobs.latest_session_per_visit,
-    "session_table": jobs.session_table,
-    "bids_name_parse": jobs.bids_name_parse,
-    "anat_scan_table": jobs.anat_scan_table,
-    "bold_scan_table": jobs.bold_scan_table,
-    "long_metric_table": jobs.long_metric_table,
-    "facet_studies": jobs.facet_studies,
-    "facet_sites": jobs.facet_sites,
-    "facet_groups": jobs.facet_groups,
-    "facet_scan_types": jobs.facet_scan_types,
-    "facet_metrics": jobs.facet_metrics,
-    "metric_slice": jobs.metric_slice,
-    "metric_distribution": jobs.metric_distribution,
-    "metric_points": jobs.metric_points,
-    "metric_timeline": jobs.metric_timeline,
-    "metric_points_sample": jobs.metric_points_sample,
-    "anat_extract": jobs.anat_extract,
-    "bold_extract": jobs.bold_extract,
-    "extract_browse_page": jobs.extract_browse_page,
-    "threshold_comparison": jobs.threshold_comparison,
-    "cohort_summary": jobs.cohort_summary,
-    "category_levels": jobs.category_levels,
-    "box_stats_by_scanner_version": jobs.box_stats_by_scanner_version,
-    "metric_box_cube": jobs.metric_box_cube,
-    "metric_outliers": jobs.metric_outliers,
-    "scan_metric_percentiles": jobs.scan_metric_percentiles,
-    "cohort_summary_cube": jobs.cohort_summary_cube,
-    "scans_without_session": jobs.scans_without_session,
-    "sessions_without_scans": jobs.sessions_without_scans,
-    "registry_session_mismatch": jobs.registry_session_mismatch,
-    "repeated_scan_names": jobs.repeated_scan_names,
-    "visit_completeness": jobs.visit_completeness,
-    "group_rule_audit": jobs.group_rule_audit,
-    "date_repair_audit": jobs.date_repair_audit,
-    "session_fanout_report": jobs.session_fanout_report,
-    "session_id_quarantine": jobs.session_id_quarantine,
-    "late_session_arrivals": jobs.late_session_arrivals,
-    "scan_flag_report": jobs.scan_flag_report,
-    "motion_threshold_pairs": jobs.motion_threshold_pairs,
-    "high_motion_scans": jobs.high_motion_scans,
-    "monthly_scan_counts": jobs.monthly_scan_counts,
-    "phantom_monthly_medians": jobs.phantom_monthly_medians,
-    "participant_scan_history": jobs.participant_scan_history,
-    "visit_intervals": jobs.visit_intervals,
-    "metric_histograms": jobs.metric_histograms,
-    "approx_subject_counts": jobs.approx_subject_counts,
-    "approx_metric_quartiles": jobs.approx_metric_quartiles,
-    "startup_load": jobs.startup_load,
-    "incremental_metric_merge": jobs.incremental_metric_merge,
-    "extract_csv_export": jobs.extract_csv_export,
-    "metric_stream_ingest": jobs.metric_stream_ingest,
-    "session_stream_upsert": jobs.session_stream_upsert,
-    "daily_session_counts_stream": jobs.daily_session_counts_stream,
-    "site_predictability": jobs.site_predictability,
-    "scan_anomaly_model": jobs.scan_anomaly_model,
-    "site_harmonization": jobs.site_harmonization,
+    name: job for name, job in vars(jobs).items()
+    if isfunction(job) and job.__module__ == jobs.__name__ and not name.startswith("_")
 }
 
 

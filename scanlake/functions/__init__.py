@@ -1,31 +1 @@
 """Column expressions used by the pipeline and the queries."""
-
-from scanlake.functions.expressions import (
-    apply_rules,
-    compose_key,
-    extract_entity,
-    file_stem,
-    fill_default,
-    match_pattern,
-    point_label,
-    recode_values,
-    remap_by_keys,
-    repair_dates,
-    slice_fixed_width,
-    split_columns,
-    upper_case,
-)
-from scanlake.functions.predicates import (
-    exclude_pattern,
-    filter_equal,
-    filter_members,
-    is_member,
-    is_number,
-)
-
-__all__ = [
-    "apply_rules", "compose_key", "extract_entity", "file_stem", "fill_default",
-    "match_pattern", "point_label", "recode_values", "remap_by_keys", "repair_dates",
-    "slice_fixed_width", "split_columns", "upper_case", "exclude_pattern",
-    "filter_equal", "filter_members", "is_member", "is_number",
-]

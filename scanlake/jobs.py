@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scanlake.config import run_folder, shared_dir
 from scanlake.plans import audits, etl, loads, models, reports, views
-from scanlake.plans.workload import shared_workload
+from scanlake.plans.workload import Workload
 from scanlake.profile import Selection
 from scanlake.sources import tables, text
 from scanlake.streaming import jobs as streams
@@ -27,29 +27,29 @@ from scanlake.streaming import jobs as streams
 
 def registry_table(spark: SparkSession, folder: str) -> DataFrame:
     """The registry export as one keyed, labelled row per record."""
-    return shared_workload(spark, folder).registry
+    return Workload(spark, folder).registry
 
 
 def session_id_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct logged session id split into its parts and visit key."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return etl.split_session_ids(w.logs).select(
         "subject_id", "study_raw", "site", "participant_id", "visit", "session", "new_id").distinct()
 
 
 def latest_session_per_visit(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent logged session of each visit, ties kept, before any join."""
-    return etl.latest_sessions(shared_workload(spark, folder).logs)
+    return etl.latest_sessions(Workload(spark, folder).logs)
 
 
 def session_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned session table."""
-    return shared_workload(spark, folder).sessions
+    return Workload(spark, folder).sessions
 
 
 def bids_name_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct scan name of both metric inputs split into its parts."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     names = w.anat_raw.select("bids_name").union(w.bold_raw.select("bids_name")).distinct()
     parts = etl.scan_name_parts(with_task=True)
     return (names.withColumns(parts).withColumns({
@@ -61,17 +61,17 @@ def bids_name_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def anat_scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """Anatomical metric rows joined to their sessions."""
-    return shared_workload(spark, folder).anat_scans
+    return Workload(spark, folder).anat_scans
 
 
 def bold_scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """Functional metric rows joined to their sessions."""
-    return shared_workload(spark, folder).bold_scans
+    return Workload(spark, folder).bold_scans
 
 
 def long_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     """Both scan tables reshaped to one row per scan row and metric."""
-    return shared_workload(spark, folder).measurements
+    return Workload(spark, folder).measurements
 
 
 # --------------------------------------------------------------------------
@@ -80,34 +80,34 @@ def long_metric_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def facet_studies(spark: SparkSession, folder: str) -> DataFrame:
     """Every study with scans."""
-    w = shared_workload(spark, folder)
-    return views.facet_studies(w.anat_scans, w.bold_scans)
+    w = Workload(spark, folder)
+    return views.facet_studies(*w.unlinked_scans)
 
 
 def facet_sites(spark: SparkSession, folder: str, studies=("SPINS", "OPT")) -> DataFrame:
     """Sites with scans in the chosen studies (harmonised codes)."""
-    w = shared_workload(spark, folder)
-    return views.facet_sites(w.anat_scans, w.bold_scans, studies)
+    w = Workload(spark, folder)
+    return views.facet_sites(*w.unlinked_scans, studies)
 
 
 def facet_groups(spark: SparkSession, folder: str, studies=("SPINS", "OPT", "CLZ"),
                  sites=("CMH", "ZHH", "CMP", "ZHP")) -> DataFrame:
     """Participant groups at the chosen studies and sites."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return views.facet_groups(w.anat_scans, w.bold_scans, studies, sites)
 
 
 def facet_scan_types(spark: SparkSession, folder: str, studies=("SPINS",), sites=("CMH", "ZHH"),
                      groups=("Case", "Control"), modality: str = "bold") -> DataFrame:
     """Scan types (anatomical) or tasks (functional) of the chosen cohort."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return views.facet_scan_types(w.anat_scans, w.bold_scans, studies, sites, groups, modality)
 
 
 def facet_metrics(spark: SparkSession, folder: str, modality: str = "anat") -> DataFrame:
     """Quality metrics available for a modality."""
-    w = shared_workload(spark, folder)
-    return views.facet_metrics(w.anat_scans, w.bold_scans, modality)
+    w = Workload(spark, folder)
+    return views.facet_metrics(*w.unlinked_scans, modality)
 
 
 # --------------------------------------------------------------------------
@@ -115,7 +115,7 @@ def facet_metrics(spark: SparkSession, folder: str, modality: str = "anat") -> D
 # --------------------------------------------------------------------------
 
 def _slice(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return views.metric_slice(w.anat_scans, w.bold_scans, sel.studies, sel.sites, sel.groups,
                               sel.modality, sel.scan_types, sel.metric, sel.thresholds)
 
@@ -157,13 +157,13 @@ BOLD_EXTRACT_DEFAULT = dict(studies=("SPINS", "OPT"), sites=("CMH", "ZHH", "CMP"
 def anat_extract(spark: SparkSession, folder: str, **selection) -> DataFrame:
     """Wide anatomical rows of a cohort, identifying columns first."""
     sel = {**ANAT_EXTRACT_DEFAULT, **selection}
-    return views.anat_extract(shared_workload(spark, folder).anat_scans, **sel)
+    return views.anat_extract(Workload(spark, folder).anat_scans, **sel)
 
 
 def bold_extract(spark: SparkSession, folder: str, **selection) -> DataFrame:
     """Wide functional rows of a cohort at every threshold, identifying columns first."""
     sel = {**BOLD_EXTRACT_DEFAULT, **selection}
-    return views.bold_extract(shared_workload(spark, folder).bold_scans, **sel)
+    return views.bold_extract(Workload(spark, folder).bold_scans, **sel)
 
 
 def extract_browse_page(spark: SparkSession, folder: str, search: str = "SES-02",
@@ -173,6 +173,12 @@ def extract_browse_page(spark: SparkSession, folder: str, search: str = "SES-02"
     return views.extract_browse_page(anat_extract(spark, folder), search, sort_col, page_size, page)
 
 
+def bold_extract_browse(spark: SparkSession, folder: str, search: str = "SES-02",
+                        sort_col: str = "bids_name") -> DataFrame:
+    """All functional extract rows that match a search, numbered in order."""
+    return views.extract_browse(bold_extract(spark, folder), search, sort_col)
+
+
 def threshold_comparison(spark: SparkSession, folder: str, metric: str = "fd_num") -> DataFrame:
     """Box statistics of a motion metric per threshold, site and study."""
     return views.threshold_comparison(bold_extract(spark, folder), metric)
@@ -181,7 +187,7 @@ def threshold_comparison(spark: SparkSession, folder: str, metric: str = "fd_num
 def cohort_summary(spark: SparkSession, folder: str,
                    selection: Selection = Selection()) -> DataFrame:
     """Distinct participants scanned per study, site, group and visit of a cohort."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     s = selection
     return views.cohort_summary(w.anat_scans, w.bold_scans, s.studies, s.sites, s.groups,
                                 s.modality, s.scan_types)
@@ -193,33 +199,33 @@ def cohort_summary(spark: SparkSession, folder: str,
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """First-appearance numbering of the seven category columns."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return views.category_levels(w.anat_scans, w.bold_scans)
 
 
 def box_stats_by_scanner_version(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of every metric per scanner and tool version."""
-    return views.box_stats_by_scanner_version(shared_workload(spark, folder).measurements)
+    return views.box_stats_by_scanner_version(Workload(spark, folder).measurements)
 
 
 def metric_box_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics for every modality, scan type, metric, study, site and group."""
-    return views.metric_box_cube(shared_workload(spark, folder).measurements)
+    return views.metric_box_cube(Workload(spark, folder).measurements)
 
 
 def metric_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Long rows beyond the whiskers of their distribution."""
-    return views.metric_outliers(shared_workload(spark, folder).measurements)
+    return views.metric_outliers(Workload(spark, folder).measurements)
 
 
 def scan_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each scan's metric value as a percent rank within its distribution."""
-    return views.scan_metric_percentiles(shared_workload(spark, folder).measurements)
+    return views.scan_metric_percentiles(Workload(spark, folder).measurements)
 
 
 def cohort_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Participant counts for every modality, scan type, study, site, group and visit."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return views.cohort_summary_cube(w.anat_scans, w.bold_scans)
 
 
@@ -229,77 +235,77 @@ def cohort_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def scans_without_session(spark: SparkSession, folder: str) -> DataFrame:
     """Metric rows whose scan matches no logged session."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.scans_without_session(w.anat_scans, w.bold_scans)
 
 
 def sessions_without_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sessions for which no metric row exists."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.sessions_without_scans(w.sessions, w.anat_scans, w.bold_scans)
 
 
 def registry_session_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """First visits only in the registry or only in the archive."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.registry_session_mismatch(w.registry, w.sessions)
 
 
 def repeated_scan_names(spark: SparkSession, folder: str) -> DataFrame:
     """Scans processed more than once into the same kind of file, and whether copies differ."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.repeated_scan_names(w.anat_raw, w.bold_raw)
 
 
 def visit_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Anatomical and functional scans delivered per visit."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.visit_completeness(w.sessions, w.anat_scans, w.bold_scans)
 
 
 def group_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Registry label, final group and deciding rule per visit."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.group_rule_audit(etl.sessions_detailed(w.logs, w.registry_raw))
 
 
 def date_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Visits whose latest logged date was a placeholder, with the repaired date."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.date_repair_audit(etl.sessions_detailed(w.logs, w.registry_raw))
 
 
 def session_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits with several cleaned session rows and the extra scan rows they cause."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return audits.session_fanout_report(w.sessions, w.registry, w.anat_scans, w.bold_scans)
 
 
 def session_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Session log rows set aside with the reason."""
-    return audits.session_id_quarantine(shared_workload(spark, folder).logs)
+    return audits.session_id_quarantine(Workload(spark, folder).logs)
 
 
 def late_session_arrivals(spark: SparkSession, folder: str, lag_days: int = 30) -> DataFrame:
     """Sessions archived more than ``lag_days`` after the scan."""
-    return audits.late_session_arrivals(shared_workload(spark, folder).logs, lag_days)
+    return audits.late_session_arrivals(Workload(spark, folder).logs, lag_days)
 
 
 def scan_flag_report(spark: SparkSession, folder: str) -> DataFrame:
     """One line per delivered scan row with linkage, outlier and motion flags."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     outliers = views.metric_outliers(w.measurements)
     return audits.scan_flag_report(w.anat_scans, w.bold_scans, outliers)
 
 
 def motion_threshold_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Motion counts at 0.2 and 0.5 mm side by side per batch folder and scan."""
-    return audits.motion_threshold_pairs(shared_workload(spark, folder).bold_raw)
+    return audits.motion_threshold_pairs(Workload(spark, folder).bold_raw)
 
 
 def high_motion_scans(spark: SparkSession, folder: str, cutoff: float = 50.0) -> DataFrame:
     """Functional scans whose high-motion share at 0.2 mm exceeds the cut-off."""
-    return audits.high_motion_scans(shared_workload(spark, folder).bold_scans, cutoff)
+    return audits.high_motion_scans(Workload(spark, folder).bold_scans, cutoff)
 
 
 # --------------------------------------------------------------------------
@@ -308,40 +314,40 @@ def high_motion_scans(spark: SparkSession, folder: str, cutoff: float = 50.0) ->
 
 def monthly_scan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Scanning throughput per study, site, modality and month."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return reports.monthly_scan_counts(w.anat_scans, w.bold_scans)
 
 
 def phantom_monthly_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly medians of travelling-phantom metrics per site."""
-    return reports.phantom_monthly_medians(shared_workload(spark, folder).measurements)
+    return reports.phantom_monthly_medians(Workload(spark, folder).measurements)
 
 
 def participant_scan_history(spark: SparkSession, folder: str) -> DataFrame:
     """One line per participant: dates, visits and scans of each modality."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return reports.participant_scan_history(w.anat_scans, w.bold_scans)
 
 
 def visit_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Days between a participant's consecutive visits."""
-    return reports.visit_intervals(shared_workload(spark, folder).sessions)
+    return reports.visit_intervals(Workload(spark, folder).sessions)
 
 
 def metric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-bin histograms of every metric per study and site."""
-    return reports.metric_histograms(shared_workload(spark, folder).measurements)
+    return reports.metric_histograms(Workload(spark, folder).measurements)
 
 
 def approx_subject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct participants per study, site and modality."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return reports.approx_subject_counts(w.anat_scans, w.bold_scans)
 
 
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of every metric per study and site."""
-    return reports.approx_metric_quartiles(shared_workload(spark, folder).measurements)
+    return reports.approx_metric_quartiles(Workload(spark, folder).measurements)
 
 
 # --------------------------------------------------------------------------
@@ -382,26 +388,22 @@ def _stream_base(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def metric_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the metric inputs into the long table; returns the table once caught up."""
-    w = shared_workload(spark, folder)
-    base = _stream_base(spark, folder, "metric_ingest")
-    query = streams.metric_ingest(
-        streams.stream_table(spark, folder, tables.ANAT_METRICS),
-        streams.stream_table(spark, folder, tables.BOLD_METRICS),
-        w.sessions, f"{base}/long", f"{base}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/long").select(*etl.LONG_COLUMNS)
+    """Stream the metric inputs into the store; returns the long table once caught up."""
+    base = _stream_base(spark, folder, "metric_store")
+    for query in streams.metric_ingest(
+            streams.stream_table(spark, folder, tables.ANAT_METRICS),
+            streams.stream_table(spark, folder, tables.BOLD_METRICS), base):
+        query.awaitTermination()
+    return streams.read_metric_store(spark, base, Workload(spark, folder).sessions)
 
 
 def session_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream session log rows into the upserted session table; returns it once caught up."""
-    w = shared_workload(spark, folder)
-    base = _stream_base(spark, folder, "session_upsert")
+    """Stream session log rows into the session store; returns the session table once caught up."""
+    base = _stream_base(spark, folder, "session_store")
     query = streams.session_upsert(
-        streams.stream_table(spark, folder, tables.SESSION_LOGS), w.registry_raw,
-        f"{base}/state", f"{base}/sessions", f"{base}/checkpoint")
+        streams.stream_table(spark, folder, tables.SESSION_LOGS), f"{base}/rows", f"{base}/checkpoint")
     query.awaitTermination()
-    return streams.read_session_store(spark, f"{base}/sessions")
+    return streams.read_session_store(spark, f"{base}/rows", Workload(spark, folder).registry_raw)
 
 
 def daily_session_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,16 +422,16 @@ def daily_session_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_predictability(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of predicting a scan's site from its quality metrics."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return models.site_predictability(w.anat_scans, w.bold_scans)
 
 
 def scan_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Mahalanobis abnormality of every scan row within its modality and scan type."""
-    w = shared_workload(spark, folder)
+    w = Workload(spark, folder)
     return models.scan_anomaly_model(w.anat_scans, w.bold_scans)
 
 
 def site_harmonization(spark: SparkSession, folder: str) -> DataFrame:
     """Site location and scale effects per metric, and site-adjusted measurements."""
-    return models.site_harmonization(shared_workload(spark, folder).measurements)
+    return models.site_harmonization(Workload(spark, folder).measurements)

@@ -13,13 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
+from scanlake.config import shared_dir
 
 
 def front_columns(df: DataFrame, front: Sequence[str]) -> DataFrame:
@@ -28,10 +22,6 @@ def front_columns(df: DataFrame, front: Sequence[str]) -> DataFrame:
     return df.select(*front, *rest)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
 def column_range(df: DataFrame, first: str, last: str) -> list[str]:
     """The columns from ``first`` to ``last`` inclusive, by position."""
     cols = df.columns
@@ -41,21 +31,6 @@ def column_range(df: DataFrame, first: str, last: str) -> list[str]:
     return cols[i:j + 1]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove repeated rows; null equals null."""
-    return df.distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The distinct values of one column, null included once."""
-    return df.select(col).distinct()
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per observed group; null keys form their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
                    right_keys: Sequence[str] | None = None, how: str = "inner",
                    keep_right_keys: bool = False) -> DataFrame:
@@ -88,17 +63,11 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.join(latest, [key, order_col], "inner").select(*df.columns)
 
 
-def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool = True) -> DataFrame:
-    """Sort with nulls last."""
-    order = [F.asc_nulls_last(c) if ascending else F.desc_nulls_last(c) for c in cols]
-    return df.orderBy(*order)
-
-
 def sort_by_levels(df: DataFrame, levels: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sort by category level instead of text.
 
     ``levels`` has ``column_name, value, level`` as produced by
-    :func:`scanlake.operators.levels.category_levels`; unknown and null
+    :func:`scanlake.plans.views.category_levels`; unknown and null
     values sort last.
     """
     out = df
@@ -111,6 +80,36 @@ def sort_by_levels(df: DataFrame, levels: DataFrame, cols: Sequence[str]) -> Dat
     return out.orderBy(*order).drop(*[f"__lvl_{c}" for c in cols])
 
 
+def matching_rows(df: DataFrame, search: str, text_cols: Iterable[str] | None = None) -> DataFrame:
+    """Rows with ``search`` in a text column, ignoring case; an empty search keeps all."""
+    if not search:
+        return df
+    if text_cols is None:
+        text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    found = F.lit(False)
+    for c in text_cols:
+        found = found | F.coalesce(F.lower(F.col(c)).contains(search.lower()), F.lit(False))
+    return df.filter(found)
+
+
+def numbered(df: DataFrame, order: Sequence[str], position_col: str = "position") -> DataFrame:
+    """All rows with their 1-based position in ascending order, nulls last.
+
+    The sorted rows are checkpointed with the number of their partition, so
+    that the partition sizes and the rows agree on every run.
+    """
+    by = [F.asc_nulls_last(c) for c in order]
+    shared_dir(df.sparkSession)
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")) \
+        .checkpoint(eager=True)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_from"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("_part", "_from", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = (F.col("_before") + F.col("_row") - F.col("_from") + 1).cast("long")
+    return placed.join(firsts, "_part").select(position.alias(position_col), *df.columns)
+
+
 def browse_page(df: DataFrame, search: str, sort_col: str, page_size: int, page: int,
                 tie_breakers: Sequence[str] = (), ascending: bool = True,
                 text_cols: Iterable[str] | None = None,
@@ -123,17 +122,7 @@ def browse_page(df: DataFrame, search: str, sort_col: str, page_size: int, page:
     """
     if page < 1 or page_size < 0:
         raise ValueError("page is 1-based and page_size must not be negative")
-    if text_cols is None:
-        text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    text_cols = list(text_cols)
-    out = df
-    if search:
-        needle = search.lower()
-        conds = [F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False)) for c in text_cols]
-        cond = conds[0]
-        for c in conds[1:]:
-            cond = cond | c
-        out = out.filter(cond) if conds else out.limit(0)
+    out = matching_rows(df, search, text_cols)
     order_cols = [sort_col] + [c for c in tie_breakers if c != sort_col]
     order = [(F.asc_nulls_last(c) if ascending or i else F.desc_nulls_last(c))
              for i, c in enumerate(order_cols)]
@@ -145,14 +134,6 @@ def browse_page(df: DataFrame, search: str, sort_col: str, page_size: int, page:
         .select(position_col, *df.columns)
 
 
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column name, keeping duplicates; absent columns are null."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def unpivot_columns(df: DataFrame, ids: Sequence[str], values: Sequence[str],
                     variable: str = "metric", value: str = "measurement") -> DataFrame:
     """Wide to long over the given value columns, cast to double; nulls stay."""
@@ -164,7 +145,3 @@ def unpivot_range(df: DataFrame, ids: Sequence[str], first: str, last: str,
                   variable: str = "metric", value: str = "measurement") -> DataFrame:
     """Wide to long over the inclusive positional column range ``first..last``."""
     return unpivot_columns(df, ids, column_range(df, first, last), variable, value)
-
-
-def as_column(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c

@@ -256,6 +256,15 @@ def bold_scan_table(bold: DataFrame, sessions: DataFrame,
         *SESSION_JOIN_COLUMNS)
 
 
+def scans_unlinked(raw: DataFrame, modality: str, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
+    """A modality's scan table with null session columns, for queries that use none of them."""
+    none = raw.sparkSession.createDataFrame([], "participant_id string, visit string, study string, "
+                                                "site string, date date, scanner string, "
+                                                "inserted_at timestamp, new_id string, diagnosis string")
+    build = anat_scan_table if modality == "anat" else bold_scan_table
+    return build(raw, none, profile)
+
+
 def _wide_leading(raw: DataFrame, metrics: Sequence[str]) -> list[str]:
     """bids_name, the metric range, then the other raw columns in their order."""
     rest = [c for c in raw.columns if c != "bids_name" and c not in metrics]

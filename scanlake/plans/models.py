@@ -32,6 +32,7 @@ from scanlake.functions.predicates import is_number
 from scanlake.operators.relational import join_null_safe
 from scanlake.plans import etl
 from scanlake.plans.views import standard_threshold_rows
+from scanlake.profile import DEFAULT_THRESHOLD
 
 
 def _metric_features(scans: DataFrame, metrics: list[str]) -> DataFrame:
@@ -99,10 +100,18 @@ def _gram_sums(feats: DataFrame, keys: list[str], metrics: list[str]) -> DataFra
     return feats.groupBy(*keys).agg(*aggs)
 
 
+def one_threshold_rows(bold: DataFrame) -> DataFrame:
+    """Functional rows at the default threshold, or at the first other one a scan has."""
+    other = F.col("fd_threshold").isNull() | (F.col("fd_threshold") != DEFAULT_THRESHOLD)
+    order = F.struct(F.coalesce(other, F.lit(True)).alias("o"), F.coalesce("fd_threshold", F.lit("~")).alias("t"))
+    chosen = bold.groupBy("bids_name", "study").agg(F.min(order).alias("_chosen"))
+    return join_null_safe(bold, chosen, ["bids_name", "study"]).filter(order == F.col("_chosen")).drop("_chosen")
+
+
 def scan_anomaly_model(anat: DataFrame, bold: DataFrame, ridge: float = 1e-3) -> DataFrame:
     """Mahalanobis distance of every scan row's metric profile from its group's."""
     parts = []
-    for scans, mod in ((anat, "anat"), (bold.filter(F.col("fd_threshold") == "0.2 mm"), "bold")):
+    for scans, mod in ((anat, "anat"), (one_threshold_rows(bold), "bold")):
         metrics = etl.metric_columns(scans, mod)
         keys = ["modality", "scan_type"]
         base = scans.select(*keys, "bids_name", "file_name", "line_no", "new_id", *metrics)
@@ -166,8 +175,13 @@ def site_harmonization(long: DataFrame) -> DataFrame:
     """
     rows = standard_threshold_rows(long).filter(is_number("measurement"))
     mk = ["modality", "metric"]
-    pooled = rows.groupBy(*mk).agg(F.avg("measurement").alias("grand"),
-                                   F.stddev("measurement").alias("pooled_sd"))
+    # The deviation within sites: the shifts between them are what is removed.
+    sites = rows.groupBy(*mk, "site").agg(F.count(F.lit(1)).alias("n"), F.sum("measurement").alias("s"),
+                                          F.coalesce(F.var_samp("measurement"), F.lit(0.0)).alias("v"))
+    free = F.sum(F.col("n") - 1)
+    pooled = sites.groupBy(*mk).agg(
+        (F.sum("s") / F.sum("n")).alias("grand"),
+        F.when(free > 0, F.sqrt(F.sum((F.col("n") - 1) * F.col("v")) / free)).alias("pooled_sd"))
     z = join_null_safe(rows, pooled, mk).withColumn(
         "z", (F.col("measurement") - F.col("grand"))
         / F.when(F.col("pooled_sd") > 0, F.col("pooled_sd")).otherwise(F.lit(1.0)))
@@ -189,7 +203,7 @@ def site_harmonization(long: DataFrame) -> DataFrame:
     eff = eff.select(*site_keys, "n_site", gamma_star.alias("location_effect"),
                      delta_star.alias("scale_effect"))
     adj = join_null_safe(z, eff, site_keys)
-    adjusted = F.col("grand") + F.col("pooled_sd") * (F.col("z") - F.col("location_effect")) \
+    adjusted = F.col("grand") + F.when(F.col("pooled_sd") > 0, F.col("pooled_sd")).otherwise(F.lit(1.0)) * (F.col("z") - F.col("location_effect")) \
         / F.sqrt(F.when(F.col("scale_effect") > 0, F.col("scale_effect")).otherwise(F.lit(1.0)))
     return adj.select("modality", "metric", "study", "site", "bids_name", "file_name", "line_no",
                       "new_id", "measurement", "location_effect", "scale_effect",

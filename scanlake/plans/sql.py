@@ -518,14 +518,15 @@ SELECT * FROM (
 ) WHERE reason IS NOT NULL"""
 
 LATE_SESSION_ARRIVALS_SQL = f"WITH {_SPLIT}\n" + """
-SELECT DISTINCT new_id, study, date, inserted_at, lag FROM (
+SELECT new_id, min(study) AS study, date, inserted_at, min(lag) AS lag FROM (
   SELECT coalesce(p[1], 'NA') || '_' || coalesce(p[2], 'NA') || '_' || coalesce(p[3], 'NA')
            || '_' || coalesce(p[4], 'NA') AS new_id, study, date, inserted_at,
          CAST(floor((epoch_us(inserted_at) - (date - DATE '1970-01-01') * 86400000000) / 86400000000.0) AS INTEGER) AS lag
   FROM split_ids
   WHERE (subject_id IS NULL OR NOT contains(subject_id, '_PHA_'))
     AND date IS NOT NULL AND date NOT IN (DATE '1900-01-01', DATE '1990-01-01')
-) WHERE lag > 30"""
+) WHERE lag > 30
+GROUP BY new_id, date, inserted_at"""
 
 MOTION_THRESHOLD_PAIRS_SQL = """
 SELECT folder, study, bids_name,

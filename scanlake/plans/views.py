@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import point_label
 from scanlake.functions.predicates import filter_members, is_member, is_number
-from scanlake.operators.relational import browse_page, front_columns, join_null_safe
+from scanlake.operators.relational import (
+    browse_page,
+    front_columns,
+    join_null_safe,
+    matching_rows,
+    numbered,
+)
 from scanlake.operators.stats import box_stats, percent_ranks
 from scanlake.plans import etl
 from scanlake.profile import (
@@ -166,6 +172,17 @@ def extract_browse_page(extract: DataFrame, search: str = "SES-02", sort_col: st
     return page_rows.select("position", *BROWSE_COLUMNS)
 
 
+def extract_browse(extract: DataFrame, search: str = "SES-02", sort_col: str = "bids_name") -> DataFrame:
+    """All rows of an extract that match a search, with their ``position`` in the sorted order.
+
+    Positions come from a range-partitioned sort: each partition numbers its
+    own rows after the rows of the partitions before it.
+    """
+    order = [sort_col] + [c for c in ("file_name", "line_no", "date", "diagnosis", "scanner", "inserted_at",
+                                      "new_id") if c != sort_col]
+    return numbered(matching_rows(extract, search), order)
+
+
 def threshold_comparison(bold_rows: DataFrame, metric: str = "fd_num") -> DataFrame:
     """Box statistics of a motion metric per threshold, site and study."""
     if metric not in ("fd_num", "fd_perc"):

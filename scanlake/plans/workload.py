@@ -11,33 +11,6 @@ from scanlake.profile import DEFAULT_PROFILE, CleaningProfile
 from scanlake.sources import tables
 
 
-_SHARED: dict[tuple[int, str, int], "Workload"] = {}
-
-
-def shared_workload(spark: SparkSession, folder: str,
-                    profile: CleaningProfile = DEFAULT_PROFILE) -> "Workload":
-    """One :class:`Workload` per session, folder and profile.
-
-    Building the pipeline's DataFrames costs planning time on the Spark
-    driver (file listing, schema resolution, analysis of each step) that
-    does not depend on the data size.  Jobs over the same read-only inputs
-    reuse the same lazy DataFrames; nothing is cached in memory, every
-    action still reads the files.  Call :func:`forget_workloads` after the
-    input files change.
-    """
-    key = (id(spark), folder.rstrip("/"), id(profile))
-    found = _SHARED.get(key)
-    if found is None or found.spark is not spark:
-        found = Workload(spark, folder, profile)
-        _SHARED[key] = found
-    return found
-
-
-def forget_workloads() -> None:
-    """Drop the shared workloads, so the next job lists the input files again."""
-    _SHARED.clear()
-
-
 class Workload:
     """The four inputs in ``folder`` and the tables the pipeline derives from them.
 
@@ -85,6 +58,12 @@ class Workload:
     def bold_scans(self) -> DataFrame:
         return etl.bold_scan_table(self.bold_raw, self.sessions, self.profile)
 
+    @cached_property
+    def unlinked_scans(self) -> tuple[DataFrame, DataFrame]:
+        """Both scan tables without their sessions, which costs no join."""
+        return (etl.scans_unlinked(self.anat_raw, "anat", self.profile),
+                etl.scans_unlinked(self.bold_raw, "bold", self.profile))
+
     def long(self, metrics=None, modality: str | None = None) -> DataFrame:
         """The long metric table, optionally only some metrics or one modality."""
         anat = self.anat_scans if modality in (None, "anat") else None

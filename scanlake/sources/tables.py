@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 REGISTRY = "enrolment_records"
 SESSION_LOGS = "session_logs"
@@ -53,9 +54,20 @@ def with_declared_types(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+#: Schemas already read from file footers, by table path.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw input from ``folder`` with its declared types."""
-    return with_declared_types(spark.read.parquet(table_path(folder, table)), table)
+    """One raw input from ``folder`` with its declared types.
+
+    The files are listed on every call, so files added since are read; only the
+    schema found in their footers is remembered.
+    """
+    path = table_path(folder, table)
+    if path not in _SCHEMAS:
+        _SCHEMAS[path] = spark.read.parquet(path).schema
+    return with_declared_types(spark.read.schema(_SCHEMAS[path]).parquet(path), table)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:

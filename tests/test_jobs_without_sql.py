@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake import jobs
 from scanlake.functions.predicates import is_number
+from scanlake.plans import models
 
 
 def test_points_and_timeline_follow_the_slice(spark, small_dir):
@@ -96,8 +97,8 @@ def test_models_run_on_the_tables(spark, small_dir):
     for r in acc:
         assert 0.0 <= r["accuracy"] <= 1.0 and r["n_test"] >= 0
     scores = jobs.scan_anomaly_model(spark, small_dir)
-    bold_rows = jobs.bold_scan_table(spark, small_dir).filter(F.col("fd_threshold") == "0.2 mm").count()
-    assert scores.count() == jobs.anat_scan_table(spark, small_dir).count() + bold_rows
+    bold = jobs.bold_scan_table(spark, small_dir)
+    assert scores.count() == jobs.anat_scan_table(spark, small_dir).count() + models.one_threshold_rows(bold).count()
     assert all(r["distance"] is not None and not math.isnan(r["distance"])
                for r in scores.select("distance").collect())
     adj = jobs.site_harmonization(spark, small_dir)
