@@ -230,6 +230,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     repeated = found.filter("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).count() \
         .filter("count > 1").select(id_col)
     stay = docs.join(dropped, id_col, "left_anti")
+    if repeated.isEmpty():
+        return stay.select(*docs.columns)
     once = Window.partitionBy(id_col).orderBy(*[F.col(f"`{c}`") for c in docs.columns])
     one = stay.join(repeated, id_col, "left_semi").withColumn("_row", F.row_number().over(once)) \
         .filter("_row = 1")
