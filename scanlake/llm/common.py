@@ -72,3 +72,38 @@ def rank_in_class(df: DataFrame, keys: list[str], order: list[str],
     within = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
     return dealt.withColumn("_row", within).join(firsts, same).select(
         *df.columns, (F.col("_first") + F.col("_row") - 1).cast("long").alias("rank"))
+
+
+def with_number_of_id(docs: DataFrame, numbers: DataFrame, id_col: str, levels: int,
+                      slots: int = 2 ** 25) -> DataFrame:
+    """``docs`` with ``_number``, the number below ``levels`` that ``numbers`` has for their id.
+
+    A join would shuffle whole texts to look up a few bits.  Instead ids hash to
+    ``slots``, and for each number a bit mask tells which slots hold an id
+    with it.  The masks have at most ``slots / 64`` rows, so they can be sent to
+    every executor.  Where all ids of a slot have the same number, that
+    is the answer; only the other documents are joined by their id.
+
+    ``numbers`` is a written table with ``id`` and ``number``, one row for every id of ``docs``.
+    Rows with a null id get null.
+    """
+    def place(key: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(slots))
+        return F.shiftright(slot, 6), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+
+    word, bit = place("id")
+    masks = numbers.filter("id is not null").groupBy(word.alias("_word")).agg(*[
+        F.coalesce(F.bit_or(F.when(F.col("number") == n, bit)), F.lit(0)).alias(f"_mask{n}") for n in range(levels)])
+    word, bit = place(id_col)
+    found = docs.join(F.broadcast(masks), word == F.col("_word"), "left").withColumn(
+        "_numbers", F.array_compact(F.array(*[
+            F.when(F.col(f"_mask{n}").bitwiseAND(bit) != 0, n) for n in range(levels)])))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    settled = F.col(id_col).isNull() | (F.size("_numbers") == 1)
+    number = F.when(F.col(id_col).isNotNull(), F.col("_numbers")[0])
+    joined = found.filter(~settled).select(*columns).join(
+        numbers.select(F.col("id").alias("_id"), F.col("number").cast("int").alias("_number")),
+        F.col(id_col) == F.col("_id"))
+    return found.filter(settled).select(*columns, number.alias("_number")).union(
+        joined.select(*columns, "_number"))

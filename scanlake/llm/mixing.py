@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import SPACE_PATTERN, rank_in_class, save
+from scanlake.llm.common import SPACE_PATTERN, rank_in_class, save, with_number_of_id
 
 
 def word_count(text: str = "text"):
@@ -102,12 +102,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", max_repeats: int = 3, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it.
 
     Copies are counted per ``doc_id``; rows that share an id are taken alike.
     """
-    copies = mix_sources(docs, **options).filter("copies > 0 and doc_id is not null").groupBy("doc_id") \
-        .agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return taken.select(*docs.columns)
+    copies = save(mix_sources(docs, id_col=id_col, max_repeats=max_repeats, **options).filter("doc_id is not null")
+                  .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("number")), "mix-copies")
+    taken = with_number_of_id(docs, copies, id_col, levels=max_repeats + 1).filter("_number > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_number"))) \
+        .select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import id_and_text, save, slices
+from scanlake.llm.common import id_and_text, save, slices, with_number_of_id
 from scanlake.llm.words import WordHashes, mix, sequence_hashes
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -225,14 +225,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
 
     Rows without an id cannot be compared and all stay.
     """
-    found = save(near_duplicates(docs, id_col=id_col, **options).select("doc_id", "kept"), "near-result")
-    dropped = found.filter("not kept").select(F.col("doc_id").alias(id_col))
-    repeated = found.filter("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).count() \
-        .filter("count > 1").select(id_col)
-    stay = docs.join(dropped, id_col, "left_anti")
-    if repeated.isEmpty():
-        return stay.select(*docs.columns)
-    once = Window.partitionBy(id_col).orderBy(*[F.col(f"`{c}`") for c in docs.columns])
-    one = stay.join(repeated, id_col, "left_semi").withColumn("_row", F.row_number().over(once)) \
-        .filter("_row = 1")
-    return stay.join(repeated, id_col, "left_anti").select(*docs.columns).union(one.select(*docs.columns))
+    # 0: dropped, 1: stays, 2: stays once though several rows have the id.
+    number = F.when(~F.min("kept"), 0).when(F.count(F.lit(1)) > 1, 2).otherwise(1)
+    found = save(near_duplicates(docs, id_col=id_col, **options).filter("doc_id is not null")
+                 .groupBy(F.col("doc_id").alias("id")).agg(number.alias("number")), "near-result")
+    numbered = with_number_of_id(docs, found, id_col, levels=3)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    stay = numbered.filter("_number is null or _number = 1").select(*columns)
+    if found.filter("number = 2").isEmpty():
+        return stay
+    once = Window.partitionBy(id_col).orderBy(*columns)
+    first = numbered.filter("_number = 2").withColumn("_row", F.row_number().over(once)).filter("_row = 1")
+    return stay.union(first.select(*columns))

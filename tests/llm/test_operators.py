@@ -22,6 +22,7 @@ from scanlake.llm import (
     toxicity,
     web_text,
 )
+from scanlake.llm.common import with_number_of_id
 from scanlake.llm.tokens import TokenIds, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string"
@@ -209,6 +210,30 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(taken[s] - t) <= 0.02 * t + 60 for s, t in targets.items())
 
 
+@pytest.mark.parametrize("slots", [64, 2 ** 25])
+def test_numbers_are_found_with_and_without_shared_slots(spark, slots):
+    docs = documents(spark, [(i, str(i % 4)) for i in range(300)] + [(None, "none"), (7, "3")])
+    numbers = spark.createDataFrame([(i, i % 4) for i in range(300)], "id long, number long")
+    found = with_number_of_id(docs, numbers, "doc_id", levels=4, slots=slots).collect()
+    assert len(found) == 302
+    assert all(r["_number"] == (None if r["doc_id"] is None else int(r["text"])) for r in found)
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = documents(spark, [(1, text), (2, text), (3, "other words"), (3, "other words"), (None, text), (4, None)])
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 3, None, 4])
+
+
+def test_mixed_rows_repeat_as_often_as_taken(spark, texts):
+    docs = documents(spark, texts, {i: "abc"[i % 3] for i, _ in texts})
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs).collect()}
+    taken = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
+    assert taken == Counter({i: n for i, n in copies.items() if n})
+
+
 def test_fingerprints_follow_edits(spark, texts):
     rows = fingerprints.edited_fingerprints(documents(spark, texts)).collect()
     ordered = sorted(((i, t or "") for i, t in texts), reverse=True)
