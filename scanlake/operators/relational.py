@@ -63,21 +63,23 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.join(latest, [key, order_col], "inner").select(*df.columns)
 
 
-def sort_by_levels(df: DataFrame, levels: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Sort by category level instead of text.
+def sort_by_levels(df: DataFrame, levels: DataFrame, order: dict[str, str | None]) -> DataFrame:
+    """Sort by the level of category values instead of their text.
 
-    ``levels`` has ``column_name, value, level`` as produced by
-    :func:`scanlake.plans.views.category_levels`; unknown and null
-    values sort last.
+    ``order`` maps each sort column to its ``column_name`` in ``levels``
+    (``column_name, value, level``), or to None to sort it by text.  Unknown and
+    null values come last.
     """
-    out = df
-    order = []
-    for c in cols:
-        lv = (levels.filter(F.col("column_name") == c)
-              .select(F.col("value").alias(f"__v_{c}"), F.col("level").alias(f"__lvl_{c}")))
-        out = out.join(lv, out[c] == lv[f"__v_{c}"], "left").drop(f"__v_{c}")
-        order.append(F.asc_nulls_last(f"__lvl_{c}"))
-    return out.orderBy(*order).drop(*[f"__lvl_{c}" for c in cols])
+    out, by = df, []
+    for i, (c, name) in enumerate(order.items()):
+        if name is None:
+            by.append(F.asc_nulls_last(c))
+            continue
+        level = levels.filter(F.col("column_name") == name).select(
+            F.col("value").alias(f"_value{i}"), F.col("level").alias(f"_level{i}"))
+        out = out.join(level, F.col(c) == F.col(f"_value{i}"), "left")
+        by.append(F.asc_nulls_last(f"_level{i}"))
+    return out.orderBy(*by).select(*df.columns)
 
 
 def matching_rows(df: DataFrame, search: str, text_cols: Iterable[str] | None = None) -> DataFrame:

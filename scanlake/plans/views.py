@@ -39,6 +39,8 @@ from scanlake.profile import (
 )
 
 STANDARD_THRESHOLDS = (None, DEFAULT_THRESHOLD)
+#: Columns that tell scan rows apart.
+SCAN_ROW = ("file_name", "line_no")
 
 
 def _scans_union(anat: DataFrame, bold: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -188,7 +190,7 @@ def threshold_comparison(bold_rows: DataFrame, metric: str = "fd_num") -> DataFr
     if metric not in ("fd_num", "fd_perc"):
         bold_rows = bold_rows.limit(0)
         metric = "fd_num"
-    return box_stats(bold_rows, ["fd_threshold", "site", "study"], metric)
+    return box_stats(bold_rows, ["fd_threshold", "site", "study"], metric, spread_by=SCAN_ROW)
 
 
 # --------------------------------------------------------------------------
@@ -201,7 +203,7 @@ def standard_threshold_rows(long: DataFrame) -> DataFrame:
 
 def box_stats_by_scanner_version(long: DataFrame) -> DataFrame:
     return box_stats(standard_threshold_rows(long),
-                     ["modality", "metric", "scanner", "tool_version"], "measurement")
+                     ["modality", "metric", "scanner", "tool_version"], "measurement", spread_by=SCAN_ROW)
 
 
 CUBE_KEYS = ("modality", "scan_type", "metric", "study", "site", "diagnosis")
@@ -209,13 +211,13 @@ OUTLIER_KEYS = ("modality", "scan_type", "metric", "study", "site")
 
 
 def metric_box_cube(long: DataFrame) -> DataFrame:
-    return box_stats(standard_threshold_rows(long), list(CUBE_KEYS), "measurement")
+    return box_stats(standard_threshold_rows(long), list(CUBE_KEYS), "measurement", spread_by=SCAN_ROW)
 
 
 def metric_outliers(long: DataFrame) -> DataFrame:
     """Long rows beyond the whiskers of their (modality, scan type, metric, study, site)."""
     rows = standard_threshold_rows(long)
-    boxes = box_stats(rows, list(OUTLIER_KEYS), "measurement").select(
+    boxes = box_stats(rows, list(OUTLIER_KEYS), "measurement", spread_by=SCAN_ROW).select(
         *OUTLIER_KEYS, "lower_whisker", "upper_whisker")
     joined = join_null_safe(rows.filter(is_number("measurement")), boxes, list(OUTLIER_KEYS))
     m = F.col("measurement")
@@ -227,7 +229,7 @@ def metric_outliers(long: DataFrame) -> DataFrame:
 def scan_metric_percentiles(long: DataFrame) -> DataFrame:
     rows = standard_threshold_rows(long).select(
         *OUTLIER_KEYS, "bids_name", "file_name", "line_no", "new_id", "measurement")
-    ranked = percent_ranks(rows, list(OUTLIER_KEYS), "measurement")
+    ranked = percent_ranks(rows, list(OUTLIER_KEYS), "measurement", spread_by=SCAN_ROW)
     return ranked.select(*OUTLIER_KEYS, "bids_name", "file_name", "line_no", "new_id",
                          "measurement", "pct_rank")
 
@@ -272,32 +274,21 @@ def category_levels(anat: DataFrame, bold: DataFrame) -> DataFrame:
     with a partial aggregate, so only the distinct values are ranked.
     """
     firsts = []
-    for scans, rank, mod in ((anat, 0, "anat"), (bold, 1, "bold")):
-        base = scans.select(F.lit(rank).alias("_m"), "file_name", "line_no",
-                            *[F.col(c).cast("string").alias(c) for c in CATEGORY_COLUMNS
-                              if c != "metric" and c in scans.columns],
-                            *([] if "fd_threshold" in scans.columns else
-                              [F.lit(None).cast("string").alias("fd_threshold")]))
-        for c in CATEGORY_COLUMNS:
-            if c == "metric":
-                continue
-            firsts.append(base.filter(F.col(c).isNotNull()).select(
-                F.lit(c).alias("column_name"), F.col(c).alias("value"),
-                F.struct("_m", "file_name", "line_no", F.lit(0).alias("_p"),
-                         F.col(c).alias("_v")).alias("_o")))
-        names = etl.metric_columns(scans, mod)
-        first_row = scans.groupBy().agg(F.min(F.struct("file_name", "line_no")).alias("_f")) \
-            .filter(F.col("_f").isNotNull())
-        metric_rows = first_row.select(F.posexplode(F.array(*[F.lit(n) for n in names])), "_f")
-        firsts.append(metric_rows.select(
-            F.lit("metric").alias("column_name"), F.col("col").alias("value"),
-            F.struct(F.lit(rank).alias("_m"), F.col("_f.file_name").alias("file_name"),
-                     F.col("_f.line_no").alias("line_no"), F.col("pos").alias("_p"),
-                     F.col("col").alias("_v")).alias("_o")))
-    allfirst = firsts[0]
-    for f in firsts[1:]:
-        allfirst = allfirst.unionByName(f)
-    reduced = allfirst.groupBy("column_name", "value").agg(F.min("_o").alias("_o"))
-    w = Window.partitionBy("column_name").orderBy("_o")
-    return reduced.select("column_name", "value",
-                          F.row_number().over(w).cast("long").alias("level"))
+    for scans, rank, modality in ((anat, 0, "anat"), (bold, 1, "bold")):
+        cells = [F.struct(F.lit(c).alias("column_name"),
+                          (F.col(c) if c in scans.columns and c != "metric" else F.lit(None)).cast("string").alias("value"))
+                 for c in CATEGORY_COLUMNS]
+        row = F.struct(F.lit(rank).alias("modality"), "file_name", "line_no")
+        first = scans.select(row.alias("row"), F.inline(F.array(*cells))) \
+            .filter(F.col("value").isNotNull() | (F.col("column_name") == "metric")) \
+            .groupBy("column_name", "value").agg(F.min("row").alias("row"))
+        # All metric names appear on the first row, in the order of their columns.
+        metrics = F.array(*[F.struct(F.lit(m).alias("value"), F.lit(i).alias("place"))
+                            for i, m in enumerate(etl.metric_columns(scans, modality))])
+        itself = F.array(F.struct("value", F.lit(0).alias("place")))
+        firsts.append(first.select("column_name", "row", F.inline(
+            F.when(F.col("column_name") == "metric", metrics).otherwise(itself))))
+    found = firsts[0].union(firsts[1]).groupBy("column_name", "value").agg(
+        F.min(F.struct("row", "place")).alias("first"))
+    order = Window.partitionBy("column_name").orderBy("first", "value")
+    return found.select("column_name", "value", F.row_number().over(order).cast("long").alias("level"))

@@ -1,10 +1,15 @@
-"""Lazy access to the raw inputs and cleaned tables of one data folder."""
+"""Lazy access to the raw inputs and cleaned tables of one data folder.
+
+A folder holds either the four raw inputs or, if its name starts with
+``load-``, the cleaned tables that a load has written.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanlake.plans import etl
 from scanlake.profile import DEFAULT_PROFILE, CleaningProfile
@@ -73,3 +78,55 @@ class Workload:
     @cached_property
     def measurements(self) -> DataFrame:
         return self.long()
+
+
+LOAD_PREFIX = "load-"
+TABLE_NAMES = ("registry", "sessions", "anat_scans", "bold_scans", "measurements")
+
+
+def read_loaded(spark: SparkSession, load: str, name: str) -> DataFrame:
+    """A table of a finished load, with its columns in table order.
+
+    Scan tables take ``study`` from the folder names, so a filter on it
+    skips the folders of other studies.
+    """
+    df = spark.read.parquet(f"{load.rstrip('/')}/{name}")
+    if name == "measurements":
+        return df.select(*etl.LONG_COLUMNS)
+    if "study_folder" in df.columns:
+        return df.withColumn("study", F.expr("substring(study_folder, 3)")).drop("study_folder")
+    return df
+
+
+class LoadedWorkload(Workload):
+    """The cleaned tables of a finished load; it has no raw inputs."""
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return read_loaded(self.spark, self.folder, "registry")
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return read_loaded(self.spark, self.folder, "sessions")
+
+    @cached_property
+    def anat_scans(self) -> DataFrame:
+        return read_loaded(self.spark, self.folder, "anat_scans")
+
+    @cached_property
+    def bold_scans(self) -> DataFrame:
+        return read_loaded(self.spark, self.folder, "bold_scans")
+
+    @cached_property
+    def unlinked_scans(self) -> tuple[DataFrame, DataFrame]:
+        return self.anat_scans, self.bold_scans
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        return read_loaded(self.spark, self.folder, "measurements")
+
+
+def open_workload(spark: SparkSession, folder: str) -> Workload:
+    """The tables in ``folder``, raw or loaded."""
+    loaded = folder.rstrip("/").rsplit("/", 1)[-1].startswith(LOAD_PREFIX)
+    return (LoadedWorkload if loaded else Workload)(spark, folder)

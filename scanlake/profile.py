@@ -102,6 +102,7 @@ class CleaningProfile:
     group_rules: tuple = GROUP_RULES
     default_group: str = DEFAULT_GROUP
     registry_visit: str = REGISTRY_VISIT
+    registry_study: str = "SPINS"
     arm_labels: tuple = ARM_LABELS
     calibration_marker: str = CALIBRATION_MARKER
     placeholder_dates: tuple = PLACEHOLDER_DATES
