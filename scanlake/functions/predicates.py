@@ -18,17 +18,18 @@ def _col(c: str | Column) -> Column:
 
 
 def is_member(col: str | Column, values: Iterable) -> Column:
-    """``col`` is one of ``values``; ``None`` among the values matches null."""
+    """``col`` is one of ``values``; ``None`` among the values matches null.
+
+    Made for filters: a null that is not among the values gives null, which a
+    filter drops and a Parquet scan can use.
+    """
     values = list(values)
     c = _col(col)
     present = [v for v in values if v is not None]
     cond = c.isin(present) if present else None
     if any(v is None for v in values):
         cond = c.isNull() if cond is None else (c.isNull() | cond)
-    if cond is None:
-        return F.lit(False)
-    # A null value against a list without None is simply not a member.
-    return F.coalesce(cond, F.lit(False))
+    return F.lit(False) if cond is None else cond
 
 
 def filter_members(df: DataFrame, selection: dict[str, Iterable]) -> DataFrame:

@@ -58,9 +58,15 @@ LONG_COLUMNS = ("bids_name", "tool_version", "file_name", "line_no", "study", "s
                 "modality", "fd_threshold", "full_subject_id", "session_id", "acquisition",
                 "run_num", "run_id", "site", "subject_id", "date", "scanner", "inserted_at",
                 "new_id", "diagnosis", "metric", "measurement")
+LOG_COLUMNS = ("subject_id", "study", "date", "scanner", "inserted_at")
 TRAILING_WIDE_COLUMNS = ("tool_version", "file_name", "line_no")
 
 
+def others(df: DataFrame, known: Sequence[str]) -> list[str]:
+    """Columns of ``df`` besides the known ones: notes that travel with their rows."""
+    return [c for c in df.columns if c not in known]
+
+
 # --------------------------------------------------------------------------
 # Registry
 # --------------------------------------------------------------------------
@@ -104,7 +110,7 @@ def prepare_session_rows(logs: DataFrame, profile: CleaningProfile = DEFAULT_PRO
     kept = exclude_pattern(logs.withColumn("subject_id", F.trim(F.col("subject_id"))),
                            "subject_id", _literal_regex(profile.calibration_marker))
     split = split_session_ids(kept)
-    return split.select(*PREPARED_SESSION_COLUMNS).distinct()
+    return split.select(*PREPARED_SESSION_COLUMNS, *others(logs, LOG_COLUMNS)).distinct()
 
 
 def latest_sessions(logs: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -146,14 +152,14 @@ def sessions_detailed(logs: DataFrame, registry: DataFrame,
 def sessions_detailed_from_prepared(prepared: DataFrame, registry: DataFrame,
                                     profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
     """:func:`sessions_detailed` from rows already prepared and de-duplicated."""
-    latest = latest_per_key(prepared.select(*PREPARED_SESSION_COLUMNS), "new_id", "date")
+    latest = latest_per_key(prepared, "new_id", "date")
     reg = registry_table(registry, profile).withColumnRenamed("diagnosis", "registry_diagnosis")
     joined = latest.join(reg, "new_id", "left")
     rules = group_rule_conditions(profile)
     rule_no = apply_rules([(c, i + 1) for i, (c, _) in enumerate(rules)], F.lit(None).cast("int"))
     group = apply_rules(rules, F.col("registry_diagnosis"))
     return joined.select(
-        *[c for c in PREPARED_SESSION_COLUMNS if c != "date"],
+        *[c for c in prepared.columns if c != "date"],
         F.col("date").alias("logged_date"),
         repair_dates("date", profile.placeholder_dates, "mri_doa").alias("date"),
         "mri_doa",
@@ -166,7 +172,7 @@ def sessions_detailed_from_prepared(prepared: DataFrame, registry: DataFrame,
 def session_table(logs: DataFrame, registry: DataFrame,
                   profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
     """The cleaned session table: one row per latest session of a visit and registry match."""
-    return sessions_detailed(logs, registry, profile).select(*SESSION_COLUMNS)
+    return sessions_detailed(logs, registry, profile).select(*SESSION_COLUMNS, *others(logs, LOG_COLUMNS))
 
 
 def _literal_regex(text: str) -> str:
@@ -211,12 +217,18 @@ def _attach_sessions(scans: DataFrame, sessions: DataFrame,
     session columns.  Site codes are harmonised after the join, as the join
     uses the codes of the scan names.
     """
-    right = sessions.select("participant_id", "visit", "study", "site", *SESSION_JOIN_COLUMNS)
+    right = sessions.select("participant_id", "visit", "study", "site", *SESSION_JOIN_COLUMNS,
+                            *_notes(sessions, scans))
     joined = join_null_safe(scans, right, ["subject_id", "session_id", "study", "site"],
                             ["participant_id", "visit", "study", "site"], how="left")
     return joined.withColumn("site", remap_by_keys("site", "study", profile.site_aliases))
 
 
+def _notes(sessions: DataFrame, scans: DataFrame) -> list[str]:
+    """Extra session columns whose names the scans do not use."""
+    return others(sessions, [*SESSION_COLUMNS, *scans.columns])
+
+
 def anat_scan_table(anat: DataFrame, sessions: DataFrame,
                     profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
     """Anatomical metric rows with their scan parts, session, group and date."""
@@ -232,7 +244,8 @@ def anat_scan_table(anat: DataFrame, sessions: DataFrame,
     wide = _wide_leading(anat, metrics)
     return joined.select(
         *wide, "study", "scan_type", "modality", "full_subject_id", "session_id", "acquisition",
-        "run_num", F.col("run_num").alias("run_id"), "site", "subject_id", *SESSION_JOIN_COLUMNS)
+        "run_num", F.col("run_num").alias("run_id"), "site", "subject_id", *SESSION_JOIN_COLUMNS,
+        *_notes(sessions, parsed))
 
 
 def bold_scan_table(bold: DataFrame, sessions: DataFrame,
@@ -253,7 +266,7 @@ def bold_scan_table(bold: DataFrame, sessions: DataFrame,
     return joined.select(
         *wide, "study", "fd_threshold", "modality", "scan_type", "full_subject_id", "session_id",
         "acquisition", "run_num", F.col("run_num").alias("run_id"), "site", "subject_id",
-        *SESSION_JOIN_COLUMNS)
+        *SESSION_JOIN_COLUMNS, *_notes(sessions, parsed))
 
 
 def scans_unlinked(raw: DataFrame, modality: str, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -285,9 +298,11 @@ def metric_columns(scans: DataFrame, modality: str) -> list[str]:
 
 
 def long_metric_table(anat_scans: DataFrame | None, bold_scans: DataFrame | None,
-                      metrics: Sequence[str] | None = None) -> DataFrame:
+                      metrics: Sequence[str] | None = None, notes: Sequence[str] = ()) -> DataFrame:
     """One row per scan row and metric, metrics taken from each table's range.
 
+    ``notes`` are further columns of the scan tables to keep.
+
     With ``metrics`` given, only those columns are unpivoted: Catalyst does
     not prune unpivoted columns through a later filter on the metric name,
     so asking for one metric here reads one metric column instead of all.
@@ -301,11 +316,11 @@ def long_metric_table(anat_scans: DataFrame | None, bold_scans: DataFrame | None
             cols = [c for c in cols if c in set(metrics)]
         if not cols:
             continue
-        ids = [c for c in LONG_COLUMNS[:-2] if c in scans.columns]
+        ids = [c for c in (*LONG_COLUMNS[:-2], *notes) if c in scans.columns]
         long = unpivot_columns(scans, ids, cols, "metric", "measurement")
         if "fd_threshold" not in ids:
             long = long.withColumn("fd_threshold", F.lit(None).cast("string"))
-        parts.append(long.select(*LONG_COLUMNS))
+        parts.append(long.select(*LONG_COLUMNS, *notes))
     if not parts:
         ref = anat_scans if anat_scans is not None else bold_scans
         return unpivot_columns(ref, [c for c in LONG_COLUMNS[:-2] if c in ref.columns],

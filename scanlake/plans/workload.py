@@ -73,7 +73,7 @@ class Workload:
         """The long metric table, optionally only some metrics or one modality."""
         anat = self.anat_scans if modality in (None, "anat") else None
         bold = self.bold_scans if modality in (None, "bold") else None
-        return etl.long_metric_table(anat, bold, metrics)
+        return etl.long_metric_table(anat, bold, metrics, etl.others(self.sessions, etl.SESSION_COLUMNS))
 
     @cached_property
     def measurements(self) -> DataFrame:
@@ -92,7 +92,7 @@ def read_loaded(spark: SparkSession, load: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{load.rstrip('/')}/{name}")
     if name == "measurements":
-        return df.select(*etl.LONG_COLUMNS)
+        return df.select(*etl.LONG_COLUMNS, *etl.others(df, etl.LONG_COLUMNS))
     if "study_folder" in df.columns:
         return df.withColumn("study", F.expr("substring(study_folder, 3)")).drop("study_folder")
     return df

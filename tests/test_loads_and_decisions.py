@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from scanlake import jobs
+from scanlake.operators import stats
+from scanlake.operators.relational import sort_by_levels
 from scanlake.plans import decisions, loads
 from scanlake.plans.workload import open_workload
 
@@ -104,3 +106,56 @@ def test_scans_are_excluded_for_their_first_reason(spark):
     assert found == {
         "a": ("f1", "Control", None), "b": ("f1", None, "no_session"), "c": ("f1", "Pilot", "not_participant"),
         "d": ("f1", "Case", "motion"), "e": ("f1", "Case", "motion_unknown"), "f": ("f1", "Case", None)}
+
+
+def test_load_reads_exported_files(spark, tmp_path):
+    """Made-up exports: columns in any order, a file without a metric, an extra log column."""
+    files = {
+        "registry.csv": "record_id,redcap_event_name,mri_doa\nSPN01_CMH_0001,enrollment_arm_1,2020-01-05\n",
+        "logs/a.csv": "study,date,subject_id,scanner,note\nOPT,2020-02-01,OPT01_UT1_0002_01_01,M1,moved\n",
+        "logs/b.csv": "subject_id,study,date,scanner\nSPN01_CMH_0001_01_01,SPINS,2020-01-05,M2\n",
+        "logs/b.csv.bak": "subject_id,study\nSPN01_CMH_0009_01_01,SPINS\n",
+        "qc/x/spins_T1w.tsv": "cnr\tbids_name\tcjv\textra\n2.5\tsub-CMH0001_ses-01_T1w\tNA\t7\n",
+        "qc/y/opt_T1w.tsv": "bids_name\tcjv\nsub-UT10002_ses-01_T1w\t0.5\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    long = loads.load_from_files(spark, f"{tmp_path}/registry.csv", f"{tmp_path}/logs", f"{tmp_path}/qc",
+                                 f"{tmp_path}/tables")
+    assert long.count() == 24 and long.filter("metric = 'extra'").isEmpty()
+    found = {(r["file_name"], r["line_no"], r["study"], r["scanner"], r["note"], r["metric"], r["measurement"])
+             for r in long.filter("measurement is not null").collect()}
+    assert found == {("x/spins_T1w.tsv", 1, "SPINS", "M2", None, "cnr", 2.5),
+                     ("y/opt_T1w.tsv", 1, "OPT", "M1", "moved", "cjv", 0.5)}
+
+
+def test_summary_sorts_by_first_appearance(spark):
+    levels = spark.createDataFrame([("study", "Z", 1), ("study", "A", 2), ("site", "Z", 9)],
+                                   "column_name string, value string, level long")
+    rows = spark.createDataFrame([("A", "02"), (None, "01"), ("Z", "02"), ("Z", "01"), ("new", "01")],
+                                 "Study string, Visit string")
+    found = [tuple(r) for r in sort_by_levels(rows, levels, {"Study": "study", "Visit": None}).collect()]
+    assert found[:3] == [("Z", "01"), ("Z", "02"), ("A", "02")] and set(found[3:]) == {(None, "01"), ("new", "01")}
+
+
+def test_a_common_value_spans_partitions(spark):
+    rows = spark.range(20_000).selectExpr("'g' as g", "id", "if(id % 10 = 0, double(id), 0D) as v")
+    # Small partitions would be merged into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = stats.sorted_values(stats.numeric_values(rows, ["g"], "v", ["id"]), ["g"], "v")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert placed.filter("v = 0").select("_part").distinct().count() > 1
+    (box,) = stats.box_stats(rows, ["g"], "v", spread_by=["id"]).collect()
+    assert (box["n"], box["median"], box["max"], box["outliers"]) == (20_000, 0.0, 19_990.0, 1_999)
+
+
+def test_merging_one_batch_leaves_the_others(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    everything = loads.incremental_metric_merge(spark, small_dir, store)
+    batch = everything.selectExpr("substring_index(file_name, '/', 2) as b").first()["b"]
+    before = {tuple(map(str, r)) for r in everything.collect()}
+    again = loads.incremental_metric_merge(spark, small_dir, store, [batch])
+    assert {tuple(map(str, r)) for r in again.collect()} == before
