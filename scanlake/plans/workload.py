@@ -90,7 +90,8 @@ def read_loaded(spark: SparkSession, load: str, name: str) -> DataFrame:
     Scan tables take ``study`` from the folder names, so a filter on it
     skips the folders of other studies.
     """
-    df = spark.read.parquet(f"{load.rstrip('/')}/{name}")
+    load = load.rstrip("/")
+    df = spark.read.schema(spark.read.parquet(f"{load}/schemas/{name}").schema).parquet(f"{load}/{name}")
     if name == "measurements":
         return df.select(*etl.LONG_COLUMNS, *etl.others(df, etl.LONG_COLUMNS))
     if "study_folder" in df.columns:
