@@ -9,9 +9,10 @@ by element, role and class.
 For the rest, the ratio of text to tags of each line is smoothed with a
 Gaussian over neighbouring lines, and a threshold between the low and the
 high cluster of ratios marks the lines of running text (Weninger, Hsu and Han
-2010, "CETR").  The content region is the article with most marked text, or
-else the innermost container that holds most of it.  Every line of the region
-is kept, short ones included.
+2010, "CETR"), to which a heading shortly before them belongs.  The content
+region is every outermost article with marked text or, where articles hold
+less than half of it, the innermost container that holds all of it.  Every
+line of the region is kept, short ones included.
 
 White space within a line becomes one space, and lines are joined by a
 newline.  A null or empty page, or one without text, has an empty text.
@@ -37,6 +38,9 @@ LEFT_OUT = frozenset("nav footer aside form script style noscript template ifram
                      "textarea dialog head title object audio video menu".split())
 CONTAINERS = frozenset("article main section div body td".split())
 ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: So many lines, such as a date or an author, may stand from a heading to its text.
+HEADING_REACH = 3
 #: Parts of class, id and role names that mark elements without main text.
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu\w*|breadcrumb\w*|"
@@ -58,12 +62,15 @@ class PageLines(HTMLParser):
         self.containers: list[int] = [0]
         self.kinds = ["page"]
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.headings: list[int] = []
         self.parts: list[str] = []
         self.tags = 0
 
-    def end_line(self) -> None:
+    def end_line(self, heading: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if heading:
+                self.headings.append(len(self.lines))
             self.lines.append((text, self.tags, tuple(self.containers)))
         self.parts, self.tags = [], 0
 
@@ -97,7 +104,7 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
-            self.end_line()
+            self.end_line(tag in HEADINGS)
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 return self._close(at)
@@ -146,16 +153,20 @@ def main_text(html: str) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    marked, mass = running_text(lines), {}
+    marked, mass, region, in_articles = running_text(lines), {}, set(), 0
+    for at in reversed(parser.headings):
+        marked[at] = marked[at:at + HEADING_REACH + 1].any()
     for (text, _, containers), above in zip(lines, marked):
-        for c in containers:
-            mass[c] = mass.get(c, 0) + len(text) * bool(above)
-    articles = [c for c in mass if parser.kinds[c] in ARTICLES]
-    if articles:
-        region = max(articles, key=lambda c: (mass[c], c))
-    else:
-        region = max(c for c in mass if mass[c] >= 0.7 * mass[0])
-    return "\n".join(text for text, _, containers in lines if region in containers)
+        if above:
+            for c in containers:
+                mass[c] = mass.get(c, 0) + len(text)
+            outermost = next((c for c in containers if parser.kinds[c] in ARTICLES), None)
+            if outermost is not None:
+                region.add(outermost)
+                in_articles += len(text)
+    if 2 * in_articles < mass[0]:
+        region = {max(c for c in mass if mass[c] == mass[0])}
+    return "\n".join(text for text, _, containers in lines if not region.isdisjoint(containers))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

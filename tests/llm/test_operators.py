@@ -94,6 +94,17 @@ def test_page_text_is_the_article(spark):
     assert got == {1: "Head & line\nFirst bold text\nSecond.", 2: "", 3: ""}
 
 
+def test_page_text_has_all_running_text():
+    # Made-up pages.
+    first, second, third = ("Plain words of the %s part. " % n * 8 for n in ("first", "second", "third"))
+    menu = "<ul>" + "<li><a href=x>Go</a>" * 9 + "</ul>"
+    parts = [first.strip(), second.strip(), third.strip()]
+    page = f"{menu}<div><h1>Title</h1><i>By me</i><div><p>{first}<p>{second}<p>{first}</div><div><p>{third}</div></div>"
+    assert web_text.main_text(page).split("\n") == ["Title", "By me", *parts[:2], parts[0], parts[2]]
+    page = f"{menu}<article><p>{first}</article><article><p>{second}</article><p>Apart</p>"
+    assert web_text.main_text(page).split("\n") == parts[:2]
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts):
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_path("byte_bpe_50k.json"),
                                     capacity=256, with_ids=True).collect()
