@@ -4,7 +4,9 @@ The standard library's HTML parser streams a page once.  Block elements cut
 it into lines; each line remembers its text, how many tags it holds and the
 containers it lies in.  Menus, headers and footers of the page, sidebars,
 notices, adverts, forms and reader comments are left out as the events pass,
-by element, role and class.
+by element, role and class.  A class such as ``no-sidebar`` can also name the
+layout around the main text: where an element named so holds an article or most
+of the page's text, the page is read again with it.
 
 For the rest, the ratio of text to tags of each line is smoothed with a
 Gaussian over neighbouring lines, and a threshold between the low and the
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -52,12 +55,32 @@ ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr"
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
+@dataclass
+class NamedElement:
+    """What an element holds that its class, id or role would leave out."""
+
+    articles_around: int
+    size: int = 0
+    has_article: bool = False
+
+
 class PageLines(HTMLParser):
-    """Collects ``lines``: (text, tags, containers) of all parts that may hold main text."""
+    """Collects ``lines``: (text, tags, containers) of all parts that may hold main text.
 
-    def __init__(self):
+    Elements with a name of ``LEFT_OUT_NAMES`` are numbered in their order, and
+    those in ``layout`` are not left out.
+    """
+
+    def __init__(self, layout: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, left out, container number
+        self.layout = layout
+        self.named: list[NamedElement] = []
+        self.open_named: list[int] = []
+        self.articles: list[int] = []  # the innermost named element around each, or -1
+        self.unseen = 0  # open elements left out for another reason than their name
+        self.size = 0
+        # element, left out, container number, named element or -1
+        self.open: list[tuple[str, bool, int, int]] = []
         self.hidden = 0
         self.containers: list[int] = [0]
         self.kinds = ["page"]
@@ -87,19 +110,37 @@ class PageLines(HTMLParser):
             if tag in ENDS and self.open and self.open[-1][0] in ENDS[tag]:
                 self._close(len(self.open) - 1)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        left_out = tag in LEFT_OUT or (tag not in ("body", "html") and tag not in ARTICLES
-                                       and bool(names) and bool(LEFT_OUT_NAMES.search(names)))
+        named = bool(names) and bool(LEFT_OUT_NAMES.search(names))
+        left_out = tag in LEFT_OUT
         if tag == "header" and not any(self.kinds[c] in ARTICLES for c in self.containers):
             left_out = True
         if any(k in ("hidden", "aria-hidden") and v != "false" for k, v in attrs):
             left_out = True
-        number = -1
+        self.unseen += left_out
+        number = element = -1
+        if tag in ARTICLES:
+            if not named and not self.unseen:
+                self._note_article()
+        elif named and not left_out and tag not in ("body", "html"):
+            element = len(self.named)
+            self.named.append(NamedElement(sum(t in ARTICLES for t, *_ in self.open)))
+            self.open_named.append(element)
+            left_out = element not in self.layout
         if tag in CONTAINERS:
             number = len(self.kinds)
             self.kinds.append(tag)
             self.containers.append(number)
         self.hidden += left_out
-        self.open.append((tag, left_out, number))
+        self.open.append((tag, left_out, number, element))
+
+    def _note_article(self) -> None:
+        """Tell the named elements up to the next article around that they hold this one."""
+        self.articles.append(self.open_named[-1] if self.open_named else -1)
+        for tag, _, _, element in reversed(self.open):
+            if tag == "article":
+                break
+            if element >= 0:
+                self.named[element].has_article = True
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -114,8 +155,12 @@ class PageLines(HTMLParser):
         return None
 
     def _close(self, at: int) -> None:
-        for _, left_out, number in self.open[at:]:
+        for _, left_out, number, element in self.open[at:]:
             self.hidden -= left_out
+            if element >= 0:
+                self.open_named.remove(element)
+            else:
+                self.unseen -= left_out
             if number >= 0:
                 self.containers.remove(number)
         del self.open[at:]
@@ -123,6 +168,18 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             self.parts.append(data)
+        if not self.unseen:
+            size = len(data.strip())
+            self.size += size
+            for element in self.open_named:
+                self.named[element].size += size
+
+    def layout_elements(self) -> frozenset[int]:
+        """Named elements that hold an article, or most text of a page without another article beside."""
+        layout = {i for i, e in enumerate(self.named) if e.has_article}
+        articles = sum(around < 0 or around in layout for around in self.articles)
+        return frozenset(layout | {i for i, e in enumerate(self.named)
+                                   if 2 * e.size > self.size and articles <= e.articles_around})
 
 
 def running_text(lines: list[tuple[str, int, tuple[int, ...]]], spread: float = 1.0) -> np.ndarray:
@@ -144,12 +201,20 @@ def running_text(lines: list[tuple[str, int, tuple[int, ...]]], spread: float =
     return smooth >= (low + high) / 2
 
 
-def main_text(html: str) -> str:
-    """The main text of one page."""
-    parser = PageLines()
+def read_page(html: str, layout: frozenset[int] = frozenset()) -> PageLines:
+    parser = PageLines(layout)
     parser.feed(html)
     parser.close()
     parser.end_line()
+    return parser
+
+
+def main_text(html: str) -> str:
+    """The main text of one page."""
+    parser = read_page(html)
+    layout = parser.layout_elements()
+    if layout:
+        parser = read_page(html, layout)
     lines = parser.lines
     if not lines:
         return ""

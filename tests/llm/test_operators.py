@@ -105,6 +105,19 @@ def test_page_text_has_all_running_text():
     assert web_text.main_text(page).split("\n") == parts[:2]
 
 
+@pytest.mark.parametrize("layout", ["content no-sidebar", "has-sidebar", "search"])
+def test_names_of_the_layout_hide_no_text(layout):
+    # Made-up pages.
+    text, comment = "Plain words of the page. " * 8, "A long comment of a reader. " * 20
+    comments = f"<div id=comments><article class=comment><p>{comment}</article></div>"
+    aside = "<div class=sidebar><p>Other things</div>"
+    for page in (f"<div class='{layout}'><article><p>{text}</article>{aside}{comments}</div>",
+                 f"<div class='{layout}'><article><p>{text}</article>{aside}</div>{comments}",
+                 f"<div class='{layout}'><div><p>{text}</div>{aside}</div>",
+                 f"<main><div class='{layout}'><p>{text}</div>{aside}</main>"):
+        assert web_text.main_text(page) == text.strip()
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts):
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_path("byte_bpe_50k.json"),
                                     capacity=256, with_ids=True).collect()
