@@ -34,10 +34,21 @@ _DIGIT = re.compile("[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# What follows the first four characters is only looked at: another account can begin in it.
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 _NATIONAL = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 _CREDENTIAL = re.compile(r"(?i)\b(?:token|password|passwd|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}"
-                         r"[\"']?([A-Za-z0-9_/+.-]{8,512})")
+                         r"[\"']?([A-Za-z0-9_/+.-]{8,}+)")
+
+#: Characters of an account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 #: Score of a confirmed span without context, and the words before it that raise the score.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8,
@@ -64,6 +75,23 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def account_end(candidate: str) -> int:
+    """Where the valid account number at the beginning of ``candidate`` ends; 0 without one.
+
+    Words and numbers may follow it.  Where a country's length isn't known, all of
+    ``candidate`` has to be the number.
+    """
+    length = IBAN_LENGTHS.get(candidate[:2])
+    end = len(candidate)
+    if length is not None:
+        places = [i for i, c in enumerate(candidate) if c != " "]
+        if len(places) < length:
+            return 0
+        end = places[length - 1] + 1
+    whole = candidate[end:end + 1] in ("", " ")
+    return end if whole and mod97(candidate[:end].replace(" ", "")) else 0
+
+
 def _emails(text: str):
     # Each @ is tried once, with the whole run of address characters before
     # it, so a long run without an @ costs nothing.
@@ -98,9 +126,12 @@ def _proposed(text: str):
         for m in _PHONE.finditer(text):
             if 8 <= len(_DIGIT.findall(m.group())) <= 15:
                 yield "phone", *m.span()
+    free = 0
     for m in _IBAN.finditer(text):
-        if mod97(m.group().replace(" ", "")):
-            yield "iban", *m.span()
+        length = account_end(text[m.start():m.end(1)]) if m.start() >= free else 0
+        if length:
+            free = m.start() + length
+            yield "iban", m.start(), free
     for m in _NATIONAL.finditer(text):
         yield "national_id", *m.span()
     for m in _CREDENTIAL.finditer(text):

@@ -65,6 +65,21 @@ def test_personal_data_spans_and_tags(spark):
     assert pii.mod97("GB82WEST12345698765432") and not pii.mod97("GB83WEST12345698765432")
 
 
+def test_accounts_end_before_the_next_word():
+    # Made-up sentences around published example accounts.
+    spanish, british, norwegian = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    text = f"IBAN {spanish} BIC {norwegian} 2024 AB12 3456 7890 {british} {spanish} AND {british}1 {british}"
+    found = [text[start:end] for kind, start, end, _ in pii.find_spans(text) if kind == "iban"]
+    assert found == [spanish, norwegian, british, spanish, british]
+
+
+def test_long_credentials_are_found_whole():
+    # A made-up token.
+    secret = "abcdefgh." * 100 + "1" + "xyz_" * 300
+    text = f"token={secret} end"
+    assert pii.redact(text, pii.find_spans(text)) == "token=[CREDENTIAL] end"
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     sets, component = {}, {}
     for i, t in texts:
