@@ -1,12 +1,12 @@
 """Quality rules from counts in the text and a likelihood ratio against trusted text.
 
 Two word models are estimated over hashed n-grams: one from all documents,
-one from a trusted sample.  A document's score is the mean, over its n-grams,
+one from all trusted ones.  A document's score is the mean, over its n-grams,
 of the logarithm of the trusted model's probability over the corpus model's
 (Xie et al. 2023, "Data selection via importance resampling"), so it does not
 depend on length.  Instead of sampling, one threshold decides for every
-document: the score that all but a small share of the trusted sample reach,
-less a margin.
+document: the score that all but a small share of the trusted documents
+reach, less a margin.
 
 N-grams are single tokens and pairs, where a token is a run of letters and
 digits or a run of other characters.  Everything is built from Spark's own
@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.common import SPACE_PATTERN, id_and_text, let
+from scanlake.llm.common import SPACE_PATTERN, id_and_text, let, save, with_number_of_id
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 SYMBOLS = "#*$%&|<>"
@@ -100,10 +100,13 @@ def bounded_sample(ids: DataFrame, size: int) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[int]:
     """Hundredths of the log ratio of the trusted to the corpus model, per bucket.
 
-    ``trusted`` is a bounded sample of ids, so it can go to every task.
+    ``trusted`` has distinct ids.  They mark the documents without a shuffle of texts.
     """
-    marked = docs.join(F.broadcast(trusted.withColumn("_trusted", F.lit(1))), "doc_id", "left")
-    counts = marked.select(F.explode(ngram_buckets(F.col("text"), buckets)).alias("b"), "_trusted") \
+    numbers = docs.select(F.col("doc_id").alias("id")).distinct().join(
+        trusted.select(F.col("doc_id").alias("id"), F.lit(1).alias("number")), "id", "left").fillna(0, "number")
+    marked = with_number_of_id(docs, save(numbers, "quality-trusted"), "doc_id", levels=2)
+    trusted_text = F.when(F.col("_number") == 1, 1).alias("_trusted")
+    counts = marked.select(F.explode(ngram_buckets(F.col("text"), buckets)).alias("b"), trusted_text) \
         .groupBy("b").agg(F.count(F.lit(1)).alias("all"), F.count("_trusted").alias("good")).collect()
     total, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
     ratios = [0] * buckets
@@ -111,7 +114,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[int]:
         return ratios
     for r in counts:
         # Five n-grams more in the proportion of the corpus keep the ratio
-        # finite, and near 0 where the sample says little.
+        # finite, and near 0 where trusted text says little.
         expected = good * r["all"] / total
         ratios[r["b"]] = round(100 * math.log((r["good"] + 5) / (expected + 5)))
     return ratios
@@ -129,20 +132,20 @@ def likelihood_score(text: Column, ratios: list[int]) -> Column:
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 16384,
-                  sample: int = 20_000, reached_by: float = 0.99, margin: float = 0.1,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  reached_by: float = 0.99, margin: float = 0.1, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
     """The basic counts, the ``score`` and the verdict ``kept`` of every document.
 
-    ``trusted_ids`` (column ``doc_id``) names good documents, of which about
-    ``sample`` at most are used; the corpus model is counted over all
-    documents.  Without trusted documents only the basic rules decide.
+    ``trusted_ids`` (column ``doc_id``) names good documents.  Both models and
+    the threshold come from all documents they stand for.  Without trusted
+    documents only the basic rules decide.
     """
     texts = id_and_text(docs, id_col, text_col)
-    trusted = bounded_sample(trusted_ids.select(F.col("doc_id").cast("long")), sample)
+    trusted = trusted_ids.select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct()
     ratios = log_ratios(texts, trusted, buckets)
-    good = texts.join(F.broadcast(trusted), "doc_id", "left_semi")
-    usual = good.select(likelihood_score(F.col("text"), ratios).alias("s")) \
-        .agg(F.percentile_approx("s", 1 - reached_by, 10_000)).first()[0]
+    scored = save(text_counts(texts).withColumn("score", likelihood_score(F.col("text"), ratios)).drop("text"),
+                  "quality-scores")
+    usual = scored.join(trusted, "doc_id", "left_semi") \
+        .agg(F.percentile_approx("score", 1 - reached_by, 10_000)).first()[0]
     threshold = -math.inf if usual is None else usual - margin
-    scored = text_counts(texts).withColumn("score", likelihood_score(F.col("text"), ratios))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("text")
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

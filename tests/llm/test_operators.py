@@ -196,6 +196,14 @@ def test_quality_counts_and_verdict(spark):
     assert got[60]["n_words"] == 0 and got[60]["base_failed"]
 
 
+def test_quality_counts_all_trusted_documents(spark):
+    rare = F.concat(F.lit("rare"), F.col("id") % 20)
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 100, rare)
+                                      .otherwise("common").alias("text"))
+    scores = quality.judge_quality(docs, docs.select("doc_id")).select("score").distinct().collect()
+    assert [r["score"] for r in scores] == [0.0]
+
+
 def test_lexicon_finds_misspellings():
     lexicon = toxicity.Lexicon(["idiot$", "scum$", "lowei"])
     assert [lexicon.edits(w) for w in ("idiot", "idiiot", "idot", "idiat", "idio", "loweiabc", "scum")] == \
