@@ -11,6 +11,8 @@ shingle.  Everything is built from Spark's own expressions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,25 +56,46 @@ def containment(part: Column, whole: Column) -> Column:
     return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
-def with_next_document(docs: DataFrame, rows_per_group: int = 2000) -> tuple[DataFrame, Window]:
+def range_number(place: Column, cuts: list) -> Column:
+    """How many of the sorted ``cuts`` are not above ``place``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<struct<known:int,id:long,text:long>>")
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(len(cuts).bit_length()))])
+    return let(place, lambda p: F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= p, at + step).otherwise(at)))
+
+
+def with_next_document(docs: DataFrame, rows_per_group: int = 2000,
+                       most_groups: int = 10_000) -> tuple[DataFrame, Window]:
     """Documents with those that follow them in descending order of id, in groups.
 
-    Ids are cut into ranges, and each range also gets a copy of the document
-    that follows its last one (``follows`` is 1), after the last range the very
-    first.  So ``lead`` over the returned window finds every document's next one
-    and no window holds more than a range.  Ranges have equal width: evenly
-    spread ids fill them evenly.
+    Documents in order are cut into ranges, and each range also gets a copy of
+    the document that follows its last one (``follows`` is 1), after the last
+    range the very first.  So ``lead`` over the returned window finds every
+    document's next one and no window holds more than a range.  The cuts are
+    quantiles of a sample of documents, so ranges are about equally full however
+    ids are spread.  Rows that share an id, or have none, are cut by a hash of
+    their text.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    groups = max(1, -(-span[2] // rows_per_group))
-    low, width = float(span[0] or 0), max(1.0, (float(span[1] or 0) - float(span[0] or 0)) / groups)
-    ranges = F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(-1))
-    placed = docs.withColumn("range", ranges.cast("long"))
+    place = F.struct(F.col("doc_id").isNotNull().cast("int").alias("known"),
+                     F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"),
+                     F.bitwise_not(F.xxhash64("text")).alias("text"))
+    rows = docs.count()
+    groups = min(most_groups, -(-rows // rows_per_group))
+    cuts = []
+    if groups > 1:
+        one_in = max(1, rows // (20 * groups))
+        sample = sorted(tuple(r) for r in docs.filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(one_in)) == 0)
+                        .select(place.alias("place")).select("place.*").collect())
+        chosen = sorted({sample[len(sample) * i // groups] for i in range(1, groups)}) if sample else []
+        cuts = [dict(zip(("known", "id", "text"), c)) for c in chosen]
+    placed = docs.withColumn("range", range_number(place, cuts).cast("long"))
     down = Window.orderBy(F.desc("range"))
-    firsts = placed.groupBy("range").agg(F.max("doc_id").alias("top")).select(
+    firsts = placed.groupBy("range").agg(F.max(place).alias("top")).select(
         F.col("range").alias("own"), "top", F.coalesce(
             F.lag("range").over(down), F.min("range").over(Window.partitionBy())).alias("to"))
-    copies = placed.join(firsts, (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("top"))) \
+    copies = placed.join(firsts, (F.col("range") == F.col("own")) & (place == F.col("top"))) \
         .select(*docs.columns, F.col("to").alias("range"), F.lit(1).alias("follows"))
     both = placed.withColumn("follows", F.lit(0)).union(copies)
     order = Window.partitionBy("range").orderBy("follows", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))

@@ -294,6 +294,21 @@ def test_fingerprints_follow_edits(spark, texts):
         assert 0 <= got[i]["near_edited"] <= 1
 
 
+def test_next_documents_are_found_in_even_groups(spark):
+    # Clustered ids, one far outlier, and rows without an id.
+    ids = [*range(1500), 10 ** 15, *[None] * 500]
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    placed, order = fingerprints.with_next_document(docs, rows_per_group=100)
+    rows = placed.withColumn("next", F.lead("text").over(order)).filter("follows = 0").collect()
+    assert max(Counter(r["range"] for r in rows).values()) < 400
+    following = {r["text"]: r["next"] for r in rows}
+    at, seen = "text 1500", []
+    while at not in seen[:1]:
+        seen.append(at)
+        at = following[at]
+    assert len(seen) == len(ids) and seen[1:1501] == [f"text {n}" for n in reversed(range(1500))]
+
+
 def test_empty_tables_give_empty_results(spark):
     none, tokenizer = documents(spark, [(1, "a")]).limit(0), tokenizer_path("byte_bpe_50k.json")
     ids = none.select("doc_id")
