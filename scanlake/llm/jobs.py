@@ -1,7 +1,7 @@
 """Jobs over the corpus tables: each applies one operator to a whole table.
 
 Functions take a Spark session and the folder with the Parquet tables
-``documents``, ``pages`` and ``labels``.  Results carry digests where the
+``documents``, ``pages``, ``labels`` and ``embeddings``.  Results carry digests where the
 full output (texts, files) is too large to compare.
 """
 
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from scanlake.config import run_folder
 from scanlake.llm import (
+    divergence,
+    exact_duplicates,
     fingerprints,
+    hard_negatives,
     mixing,
     near_duplicates,
     packing,
@@ -107,3 +110,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         "near_edited", "near_next", "edited_within")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and by which terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Every seventh vector takes the next label, as a stand-in for mistakes of labelling.
+    """
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, and the one of each that stays."""
+    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"))
