@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +101,10 @@ def chain(texts: DataFrame) -> DataFrame:
                 out[i] = found
             # What is kept must not hold on to the whole batch.
             known = [pa.py_buffer(k.to_pybytes()) for k in known]
-            shown = pc.if_else(pc.and_(several, pa.array(first)), text, pa.scalar(None, text.type))
-            columns = [shown if c == "text" else batch.column(i) for i, c in enumerate(names)]
+            shown = [None] * len(keys)
+            for i in np.flatnonzero(first & np.asarray(several)):
+                shown[i] = text[i].as_py()
+            columns = [pa.array(shown, pa.string()) if c == "text" else batch.column(i) for i, c in enumerate(names)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(out)], names=[*names, "place"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema) + ", place int"
