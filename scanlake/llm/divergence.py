@@ -36,7 +36,7 @@ COUNTS = "lang string, source string, term string, n long, docs long"
 PRICES = "lang string, a string, b string, ab long, ba long, priced long"
 
 
-def term_counts(docs: DataFrame, most_terms: int = 200_000) -> DataFrame:
+def term_counts(docs: DataFrame, most_terms: int = 400_000) -> DataFrame:
     """Occurrences and documents of each term per ``lang`` and ``source``, added up inside the tasks first.
 
     A task passes its counts on once it holds ``most_terms``.
@@ -155,7 +155,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     pairs = groups.withColumnRenamed("source", "a").join(other, "lang").filter("a < b") \
         .select("lang", "a", "b", "total", "total_", "terms")
     left, right = (pairs.join(arrays.withColumnRenamed("source", side), ["lang", side]) for side in ("a", "b"))
-    priced = price_pairs(left, right.toDF(*right.columns)).groupBy("lang", "a", "b").agg(*[F.sum(c).alias(c) for c in ("ab", "ba", "priced")])
+    priced = save(price_pairs(left, right.toDF(*right.columns)).groupBy("lang", "a", "b")
+                  .agg(*[F.sum(c).alias(c) for c in ("ab", "ba", "priced")]), "divergence-pairs")
     # Terms that neither source has all differ alike.
     p, q = (share(F.lit(0), F.col(c), F.col("terms")) for c in ("total", "total_"))
     absent = F.when(F.col("terms") > 0, F.col("terms") - F.coalesce("priced", F.lit(0))).otherwise(0)

@@ -122,7 +122,7 @@ def exact_duplicates(docs: DataFrame, capacity: int | None = None, id_col: str =
     owned = keyed.withColumn("cell", F.shiftrightunsigned("key", 64 - bits)).join(F.broadcast(cells), "cell").select(
         (F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("owners"))).cast("int").alias("owner"),
         (F.col("owners") > 1).alias("several"), "key", "text", "doc_id", F.unhex(F.sha2("text", 256)).alias("text_sha256"))
-    index = save(chain(owned.repartition(owners, "owner").sortWithinPartitions("owner", "key")), "exact-index")
+    index = save(chain(owned.repartitionById(owners, "owner").sortWithinPartitions("owner", "key")), "exact-index")
 
     # Chains of one key that have several owners: the same texts get the same place.
     heads = index.filter("text is not null").select(
