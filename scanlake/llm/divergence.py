@@ -42,12 +42,13 @@ def term_counts(docs: DataFrame, most_terms: int = 400_000) -> DataFrame:
     A task passes its counts on once it holds ``most_terms``.
     """
     def rows(found):
-        flat = [(*group, term.decode(), n, docs_[term]) for group, (all_, docs_) in found.items()
-                for term, n in all_.items()]
-        columns = list(zip(*flat)) or [()] * 5
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          names=["lang", "source", "term", "n", "docs"])
+        for (lang, source), (all_, docs_) in found.items():
+            size = len(all_)
+            columns = [pa.repeat(lang, size), pa.repeat(source, size), pa.array(all_, pa.binary()).cast(pa.string()),
+                       np.fromiter(all_.values(), np.int64, size),
+                       np.fromiter(map(docs_.__getitem__, all_), np.int64, size)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
+                                             names=["lang", "source", "term", "n", "docs"])
 
     def count(batches):
         found = defaultdict(lambda: (Counter(), Counter()))
@@ -60,9 +61,9 @@ def term_counts(docs: DataFrame, most_terms: int = 400_000) -> DataFrame:
                 all_.update(chain.from_iterable(words))
                 docs_.update(chain.from_iterable(map(set, words)))
             if sum(len(all_) for all_, _ in found.values()) >= most_terms:
-                yield rows(found)
+                yield from rows(found)
                 found.clear()
-        yield rows(found)
+        yield from rows(found)
 
     return docs.mapInArrow(count, COUNTS).groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
