@@ -65,7 +65,8 @@ def term_counts(docs: DataFrame, most_terms: int = 400_000) -> DataFrame:
                 found.clear()
         yield from rows(found)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "source", "term").agg(
+    # Tasks have added up their own rows, so sums are only worth while after the shuffle.
+    return docs.mapInArrow(count, COUNTS).repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
