@@ -139,16 +139,14 @@ def test_summary_sorts_by_first_appearance(spark):
     assert found[:3] == [("Z", "01"), ("Z", "02"), ("A", "02")] and set(found[3:]) == {(None, "01"), ("new", "01")}
 
 
-def test_a_common_value_spans_partitions(spark):
-    rows = spark.range(20_000).selectExpr("'g' as g", "id", "if(id % 10 = 0, double(id), 0D) as v")
-    # Small partitions would be merged into one.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = stats.sorted_values(stats.numeric_values(rows, ["g"], "v", ["id"]), ["g"], "v")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert placed.filter("v = 0").select("_part").distinct().count() > 1
-    (box,) = stats.box_stats(rows, ["g"], "v", spread_by=["id"]).collect()
+def test_a_common_value_is_counted_where_it_is_read(spark):
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("'g' as g", "id", "if(id % 10 = 0, double(id), 0D) as v")
+    counts = stats.value_counts(rows, ["g"], "v")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    # Each task sends a value once, however many of its rows have it; nothing is sorted.
+    assert plan.index("Exchange") < plan.index("partial_count") and "Sort" not in plan
+    assert {r["_value"]: r["_rows"] for r in counts.collect()}[0.0] == 18_001
+    (box,) = stats.box_stats(rows, ["g"], "v").collect()
     assert (box["n"], box["median"], box["max"], box["outliers"]) == (20_000, 0.0, 19_990.0, 1_999)
 
 

@@ -69,6 +69,15 @@ def test_box_stats_large_group_spread_over_partitions(spark):
         assert got[g] == pytest.approx(want)
 
 
+def test_box_stats_extreme_values(spark):
+    values = [-math.inf, -1e308, -5e-324, -0.0, 0.0, 5e-324, 1.0, math.nextafter(1.0, 2), 2.0, 1e308, math.inf]
+    df = spark.createDataFrame([("g", v) for v in values for _ in range(3)], "g string, v double")
+    ranks = {r["v"]: r["pct_rank"] for r in percent_ranks(df, ["g"], "v").collect()}
+    assert ranks == pytest.approx({v: sum(x < v for x in values) * 3 / 32 for v in values})
+    (found,) = exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), ("q1", "q2", "q3")).collect()
+    assert tuple(found) == ("g", 33, -5e-324, 5e-324, 2.0)
+
+
 def test_exact_quantiles_median(spark):
     rows = [("x", float(v)) for v in (5, 1, 3, 2, 4, 6)]
     df = spark.createDataFrame(rows, "g string, v double")
