@@ -208,6 +208,11 @@ def cohort_summary(spark: SparkSession, folder: str, selection: Selection = Sele
                           {"Study": "study", "Group": "diagnosis", "Site": "site", "Visit": None})
 
 
+def cohort_summary_by_level(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """The cohort summary as users see it: studies, groups and sites in the order of their first appearance."""
+    return cohort_summary(spark, folder, selection, by_level=True)
+
+
 # --------------------------------------------------------------------------
 # Whole-table summaries over the long table
 # --------------------------------------------------------------------------
@@ -422,12 +427,22 @@ def incremental_metric_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_csv_export(spark: SparkSession, folder: str, kind: str = "anat",
-                       out_dir: str | None = None) -> DataFrame:
-    """Write an extract as one CSV file and return the file read back with its types."""
+                       out_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Write an extract as CSV and return what was written, read back with its types.
+
+    A download is one file, ``<kind>.csv``.  Without ``single_file`` it is a folder of that name, whose
+    parts have a header each and are written and read in parallel.
+    """
     extract = anat_extract(spark, folder) if kind == "anat" else bold_extract(spark, folder)
-    out_dir = out_dir or run_folder(spark, f"exports/{loads.folder_key(folder)}")
-    path = text.write_csv(extract, f"{out_dir}/{kind}.csv", single_file=True)
-    return text.read_csv_like(spark, path, extract)
+    out_dir = out_dir or run_folder(spark, f"exports/{loads.folder_key(folder)}", stable=False)
+    write = text.write_csv if single_file else text.write_csv_parts
+    return text.read_csv_like(spark, write(extract, f"{out_dir}/{kind}.csv"), extract)
+
+
+def bold_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    single_file: bool = True) -> DataFrame:
+    """The functional extract, every motion threshold included, as :func:`extract_csv_export` writes it."""
+    return extract_csv_export(spark, folder, "bold", out_dir, single_file)
 
 
 # --------------------------------------------------------------------------

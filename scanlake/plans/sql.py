@@ -600,6 +600,8 @@ INCREMENTAL_METRIC_MERGE_SQL = LONG_METRIC_TABLE_SQL
 
 EXTRACT_CSV_EXPORT_SQL = ANAT_EXTRACT_SQL
 
+BOLD_CSV_EXPORT_SQL = BOLD_EXTRACT_SQL
+
 STARTUP_LOAD_SQL = with_long("""
 SELECT 'registry' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM registry
 UNION ALL SELECT 'sessions', CAST(count(*) AS BIGINT) FROM sessions

@@ -157,3 +157,21 @@ def test_merging_one_batch_leaves_the_others(spark, small_dir, tmp_path):
     before = {tuple(map(str, r)) for r in everything.collect()}
     again = loads.incremental_metric_merge(spark, small_dir, store, [batch])
     assert {tuple(map(str, r)) for r in again.collect()} == before
+
+
+def test_summary_job_follows_the_levels(spark, small_dir):
+    levels = {(r["column_name"], r["value"]): r["level"] for r in jobs.category_levels(spark, small_dir).collect()}
+    rows = jobs.cohort_summary_by_level(spark, small_dir).collect()
+    places = [(levels["study", r["Study"]], levels["diagnosis", r["Group"]], levels["site", r["Site"]], r["Visit"])
+              for r in rows]
+    assert places == sorted(places) and len(rows) > 1
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, jobs.cohort_summary(spark, small_dir).collect()))
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_functional_extract_is_exported(spark, small_dir, tmp_path, single_file):
+    extract = jobs.bold_extract(spark, small_dir)
+    back = jobs.bold_csv_export(spark, small_dir, str(tmp_path), single_file)
+    assert (tmp_path / "bold.csv").is_file() == single_file
+    assert back.schema == extract.schema or back.dtypes == extract.dtypes
+    assert back.exceptAll(extract).isEmpty() and extract.exceptAll(back).isEmpty()

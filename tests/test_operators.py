@@ -216,3 +216,33 @@ def test_box_stats_plan_has_no_python_and_no_cartesian(spark):
     plan = box_stats(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert np.isfinite(1.0)
+
+
+def test_parts_of_an_export_have_headers_and_read_back(spark, tmp_path):
+    from scanlake.sources.text import read_csv_like, write_csv_parts
+
+    # Odd values made up for the test.
+    rows = [(f"row {i}", float(i), "a,\"b\"\nc" if i % 3 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "s string, v double, t string").repartition(4)
+    folder = write_csv_parts(df, str(tmp_path / "x.csv"))
+    parts = sorted((tmp_path / "x.csv").glob("part-*"))
+    assert len(parts) > 1 and all(p.read_text().startswith("s,v,t\n") for p in parts)
+    back = read_csv_like(spark, folder, df)
+    assert back.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, back.collect())) == sorted(rows, key=lambda r: r[0])
+    assert read_csv_like(spark, write_csv_parts(df.limit(0), str(tmp_path / "none.csv")), df).collect() == []
+
+
+def test_headers_of_many_files_come_from_one_job(spark, tmp_path):
+    from scanlake.sources import text
+
+    names = ["a,b", "b,a", "a"]
+    for i in range(60):
+        (tmp_path / f"file {i:02}.csv").write_text(f"{names[i % 3]}\n" + ("1,2\n" if i % 3 < 2 else "5\n"))
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "other.csv.bak").write_text("a,b\n9,9\n")
+    files = text.list_files(spark, str(tmp_path), r"\.csv$")
+    groups = text.header_groups(spark, files)
+    assert {line: len(paths) for line, paths in groups.items()} == {"a,b": 20, "b,a": 20, "a": 20}
+    rows = text.read_csv_folder(spark, str(tmp_path), {"a": "int", "b": "int"}, multi_line=False)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([(1, 2), (2, 1), (5, None)] * 20, key=str)
