@@ -15,10 +15,12 @@ alike to any of them is alike to the centre too.  Once these links are
 confirmed and followed, members of a group that are still apart are paired
 with each other, so large groups need few pairs and no proposed link is lost.
 In groups of more than ``crowd`` members, two that are apart are compared if
-they have a shingle in common that at most ``rare_in`` members have, or if
-they could reach ``similarity`` without their rare shingles; no other two can.  A pair is linked if its sets, compared in full, are alike
-enough.  With the default bands a pair at the threshold is missed with a
-chance below 1 in 50,000.
+they have a shingle in common that at most ``rare_in`` members have.  Any others
+can share only frequent shingles that the centre lacks, which are few, and what both
+have in common with the centre.  Two members are compared only if that
+allows ``similarity``.  A pair is linked if its sets,
+compared in full, are alike enough.  With the default bands a pair at the
+threshold is missed with a chance below 1 in 50,000.
 
 A row's ``component_id`` is the smallest id it is linked with, over any
 number of steps.  Rows that repeat an id are looked at one by one, each by its own text;
@@ -114,21 +116,30 @@ def rare_shingles(sets: DataFrame, most: int) -> DataFrame:
     return places.join(few, "s")
 
 
-def may_reach(size, own, other_size, shared_at_most, percent: int):
-    """Whether a set can be alike to one of ``other_size``, of which it shares at most so much.
+def alike(shared, size, other_size, percent: int):
+    """Whether sets of these sizes that share so much are alike enough."""
+    return 100 * shared >= percent * (size + other_size - shared)
 
-    What only one of two sets has is never shared and always in their union.
+
+def meet_centres(members: DataFrame, sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """How each ``doc_id`` differs from its ``centre``, by their full sets.
+
+    ``inside`` and ``beyond`` count its shingles that the centre has and lacks; ``frequent`` are
+    those it lacks that are not rare.
     """
-    shared = F.least(F.col(size) - F.col(own), shared_at_most)
-    return 100 * shared >= percent * (F.col(size) + other_size - shared)
+    own = rare.groupBy(F.col("doc_id").alias("_own")).agg(F.collect_list("s").alias("own"))
+    both = (members.join(sets, "doc_id").join(own, F.col("doc_id") == F.col("_own"), "left")
+            .join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("of_centre")), "centre"))
+    return both.withColumn("more", F.array_except("shingles", "of_centre")).select(
+        "doc_id", "centre", F.size("of_centre").alias("centre_size"), (F.size("shingles") - F.size("more")).alias("inside"),
+        F.size("more").alias("beyond"), F.coalesce(F.array_except("more", "own"), "more").alias("frequent"))
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a < b) whose full sets are alike enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+    return both.filter(alike(F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb"), percent)).select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -175,38 +186,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ba
     crowded = groups.filter(F.col("members") > crowd).select("doc_id").distinct()
     rare = save(rare_shingles(full.join(crowded, "doc_id", "left_semi"), rare_in), "near-rare")
     own = rare.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    # Rare shingles are told apart among the members of crowded groups only.
-    known = F.when(F.col("members") > crowd, F.col("own"))
-    sized = groups.join(own, "doc_id", "left").withColumn("own", F.coalesce(known, F.lit(0)))
-    centres = sized.groupBy("band").agg(
-        F.min(F.struct("own", "doc_id"))["doc_id"].alias("centre"), F.min("n_shingles").alias("smallest"))
-    shareable = F.col("n_shingles") - F.col("own")
-    any_size = F.greatest(F.col("smallest"), shareable)
-    near = sized.join(centres, "band")
-    pairs = near.filter(F.col("doc_id") != F.col("centre")).select(
-        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-    links = save(confirmed_links(pairs, full, percent), "near-confirmed")
+    centres = groups.join(own, "doc_id", "left").groupBy("band").agg(
+        F.min(F.struct(F.coalesce("own", F.lit(0)), "doc_id"))["doc_id"].alias("centre"),
+        F.min("n_shingles").alias("smallest"))
+    near = groups.join(centres, "band")
+    met = save(meet_centres(near.filter("doc_id <> centre").select("doc_id", "centre").distinct(), full, rare), "near-met")
+    links = met.filter(alike(F.col("inside"), F.col("inside") + F.col("beyond"), F.col("centre_size"), percent)).select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
     found = connected(links)
 
     # Groups whose members are still in several components: pair those apart,
     # either by a rare shingle that both have or by what they can share besides.
-    shareable = F.col("n_shingles") - F.col("own")
-    any_size = F.greatest(F.col("smallest"), shareable)
     placed = near.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")) \
         .filter("a < z").select("band")
-    apart = save(placed.join(split, "band").select(
-        "band", "doc_id", "n_shingles", "own", "component",
-        may_reach("n_shingles", "own", any_size, shareable, percent).alias("reaches")), "near-apart")
+    # Rare shingles are told apart among the members of crowded groups only.
+    size, is_crowded = F.col("n_shingles"), F.col("members") > crowd
+    most = F.col("inside") + F.coalesce(F.size("frequent"), "beyond")
+    apart = save(placed.join(split, "band").join(met, ["doc_id", "centre"], "left").select(
+        "band", "doc_id", "n_shingles", "component", "smallest", F.coalesce("inside", "n_shingles").alias("inside"),
+        F.coalesce("beyond", F.lit(0)).alias("beyond"),
+        F.when(is_crowded, F.coalesce("frequent", F.array().cast("array<long>"))).alias("frequent")).withColumn(
+        "reaches", alike(most, size, F.greatest("smallest", most), percent)).drop("smallest"), "near-apart")
 
     def across(rows: DataFrame, key: str, alike) -> DataFrame:
         other = rows.select(key, *[F.col(c).alias(f"{c}_2") for c in rows.columns if c != key])
         return rows.join(other, key).filter((F.col("component") < F.col("component_2")) & alike).select(
             F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
 
-    by_band = across(apart.filter("reaches").drop("reaches"), "band", may_reach(
-        "n_shingles", "own", F.col("n_shingles_2"), F.col("n_shingles_2") - F.col("own_2"), percent))
+    shared = F.least("inside", "inside_2") + F.coalesce(
+        F.size(F.array_intersect("frequent", "frequent_2")), F.least("beyond", "beyond_2"))
+    by_band = across(apart.filter("reaches").drop("reaches"), "band", alike(shared, size, F.col("n_shingles_2"), percent))
     by_shingle = across(rare.join(apart.select("doc_id", "component").distinct(), "doc_id"), "s", F.lit(True))
     rest = by_band.union(by_shingle).distinct()
     more = save(confirmed_links(rest, full, percent), "near-confirmed")

@@ -20,7 +20,6 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scanlake.llm.common import id_and_text, slices
 
@@ -179,8 +178,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def redact_personal_data(docs: DataFrame, text_col: str = "text",
                          min_score: float = 0.5) -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by tags; a null text stays null."""
-    @F.udf("string", useArrow=True)
-    def clean(text):
-        return None if text is None else redact(text, find_spans(text, min_score))
+    at = docs.columns.index(text_col)
 
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+    def clean(batches):
+        for batch in slices(batches):
+            texts = [t and redact(t, find_spans(t, min_score)) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return docs.mapInArrow(clean, docs.schema)

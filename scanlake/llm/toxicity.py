@@ -240,15 +240,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5,
     """``docs`` without the rows that score ``threshold`` or more."""
     if not model.weights:
         return docs
-    weights = np.array(model.weights)
-
-    @F.udf("boolean", useArrow=True)
-    def toxic(text):
-        if "lexicon" not in state:
-            state["lexicon"] = Lexicon(model.terms)
-            state["candidates"] = _candidates(state["lexicon"])
-        found = text_features(text or "", state["lexicon"], state["candidates"])
-        return bool(1 / (1 + np.exp(-(weights[0] + weights[1:] @ found))) >= threshold)
-
-    state: dict = {}
-    return docs.filter(~toxic(F.col(text_col)))
+    first, *weights = model.weights
+    at = docs.columns.index(text_col)
+
+    def clean(batches):
+        lexicon = Lexicon(model.terms)
+        candidates = _candidates(lexicon)
+        for batch in slices(batches):
+            found = np.array([text_features(t or "", lexicon, candidates) for t in batch.column(at).to_pylist()])
+            score = 1 / (1 + np.exp(-(first + found.reshape(-1, 3) @ weights)))
+            yield batch.filter(pa.array(score < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
