@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -72,8 +72,8 @@ class TokenIds:
 
     def _merge(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)])
+        return ids.tobytes()
 
     def _learn(self, pieces: list) -> None:
         """Work out the ids of pieces not met before, all normalised in one go."""
