@@ -42,10 +42,13 @@ def test_removed_people_are_in_no_table(spark, small_dir, tmp_path):
     loads.startup_load(spark, small_dir, out)
     before = open_workload(spark, loads.latest_load(spark, out))
     who = before.sessions.filter("study = 'SPINS' and participant_id is not null").select("site", "participant_id").first()
+    sessions = before.sessions.count()
     listed = spark.createDataFrame([(f" SPN01_{who[0]}_{who[1]} ",), ("SPN01",), (None,)], "record_id string")
     first = {r["table"]: r for r in loads.remove_participants(spark, out, listed).collect()}
     assert first["sessions"]["removed"] > 0
-    assert first["sessions"]["removed"] + first["sessions"]["kept"] == before.sessions.count()
+    assert first["sessions"]["removed"] + first["sessions"]["kept"] == sessions
+    # The load that still held these people is gone.
+    assert [p.name for p in tmp_path.glob("load-*")] == [loads.latest_load(spark, out).rsplit("/", 1)[-1]]
     after = open_workload(spark, loads.latest_load(spark, out))
     gone = f"study = 'SPINS' and site = '{who[0]}' and "
     assert after.sessions.filter(gone + f"participant_id = '{who[1]}'").isEmpty()
