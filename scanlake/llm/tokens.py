@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -43,11 +43,10 @@ def byte_alphabet() -> dict[int, str]:
 class TokenIds:
     """Encodes whole texts with the tokenizer in file ``path``.
 
-    About ``limit`` pieces and as many words are remembered, and those used lately for longer:
-    once that many are known they become the older ones, which go unless they are used again.
+    At most about ``limit`` pieces and as many words are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 250_000):
+    def __init__(self, path: str, limit: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,18 +66,15 @@ class TokenIds:
         self.letters = {b: ord(c) for b, c in byte_alphabet().items()}
         self.of_word: dict[str, bytes] = {}
         self.of_piece: dict = {}
-        self.older: dict = {}
         self.limit = limit
 
     def _merge(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.letters)
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)])
-        return ids.tobytes()
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, pieces: list) -> None:
         """Work out the ids of pieces not met before, all normalised in one go."""
-        if not pieces:
-            return
         texts = pieces
         if self.split:
             texts = self.normalise(b" ".join(pieces).decode()).split(" ")
@@ -94,15 +90,12 @@ class TokenIds:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
         if (self.split or self.spaced) and not _UNUSUAL.search(text):
             pieces = text.encode().split() if self.split else _PIECES.findall(text)
-            if len(self.of_word) > self.limit:
-                self.of_word.clear()
-            if len(self.of_piece) > self.limit:
-                self.of_piece, self.older = {}, self.of_piece
+            for known in (self.of_word, self.of_piece):
+                if len(known) > self.limit:
+                    known.clear()
             new = set(pieces).difference(self.of_piece)
             if new:
-                again = {p: self.older[p] for p in new if p in self.older}
-                self.of_piece.update(again)
-                self._learn(list(new.difference(again)) if again else list(new))
+                self._learn(list(new))
             return b"".join(map(self.of_piece.__getitem__, pieces))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
