@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from scanlake.config import run_folder, shared_dir
 from scanlake.operators.relational import sort_by_levels
-from scanlake.plans import audits, decisions, etl, loads, models, reports, views
-from scanlake.plans.workload import open_workload
+from scanlake.plans import audits, comparisons, decisions, etl, loads, models, reports, views
+from scanlake.plans.workload import Workload, open_workload
 from scanlake.profile import Selection
 from scanlake.sources import tables, text
 from scanlake.streaming import jobs as streams
@@ -357,6 +357,28 @@ def metric_step_changes(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.metric_step_changes(open_workload(spark, folder).measurements)
 
 
+def _usable_values(spark: SparkSession, folder: str) -> DataFrame:
+    w = open_workload(spark, folder)
+    return comparisons.usable_values(decisions.analysis_scan_set(w.anat_scans, w.bold_scans), *w.unlinked_scans)
+
+
+def group_quality_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether cases and controls differ in scan quality, per site and metric."""
+    return comparisons.group_quality_difference(_usable_values(spark, folder))
+
+
+def metric_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each metric repeats between visits of the same participant."""
+    return comparisons.metric_reliability(_usable_values(spark, folder))
+
+
+def motion_matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """The control scan closest in head motion to every usable functional case scan."""
+    w = open_workload(spark, folder)
+    return comparisons.motion_matched_controls(
+        decisions.analysis_scan_set(w.anat_scans, w.bold_scans), w.unlinked_scans[1])
+
+
 # --------------------------------------------------------------------------
 # Reports
 # --------------------------------------------------------------------------
@@ -421,6 +443,15 @@ def participant_removal(spark: SparkSession, folder: str, event: str = "screenin
     return loads.remove_participants(spark, out_dir, listed.select("record_id"))
 
 
+def late_session_refresh(spark: SparkSession, folder: str, cutoff: str = "2019-01-01 00:00:00+00:00") -> DataFrame:
+    """Load the tables as of ``cutoff``, bring them up to date with the later logs, and report the scans that changed."""
+    out_dir = run_folder(spark, "tables-refreshed", stable=False)
+    early = Workload(spark, folder)
+    early.logs = early.logs.filter(F.col("inserted_at") < F.lit(cutoff).cast("timestamp"))
+    loads.write_load(early, out_dir)
+    return loads.refresh_sessions(Workload(spark, folder), out_dir)
+
+
 def incremental_metric_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each batch of metric files into the stored long table; returns the store."""
     return loads.incremental_metric_merge(spark, folder)
@@ -468,9 +499,10 @@ def session_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream session log rows into the session store; returns the session table once caught up."""
     base = _stream_base(spark, folder, "session_store")
     query = streams.session_upsert(
-        streams.stream_table(spark, folder, tables.SESSION_LOGS), f"{base}/rows", f"{base}/checkpoint")
+        streams.stream_table(spark, folder, tables.SESSION_LOGS), f"{base}/versions", f"{base}/checkpoint",
+        open_workload(spark, folder).registry_raw)
     query.awaitTermination()
-    return streams.read_session_store(spark, f"{base}/rows", open_workload(spark, folder).registry_raw)
+    return streams.read_session_store(spark, f"{base}/versions")
 
 
 def daily_session_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -224,6 +224,13 @@ def _attach_sessions(scans: DataFrame, sessions: DataFrame,
     return joined.withColumn("site", remap_by_keys("site", "study", profile.site_aliases))
 
 
+def link_sessions(long: DataFrame, sessions: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Long rows that were stored without sessions, joined to those known now."""
+    # The join needs the site as scan names have it, before codes are harmonised.
+    scans = long.drop(*SESSION_JOIN_COLUMNS).withColumns(_site_and_subject())
+    return _attach_sessions(scans, sessions, profile).select(*LONG_COLUMNS)
+
+
 def _notes(sessions: DataFrame, scans: DataFrame) -> list[str]:
     """Extra session columns whose names the scans do not use."""
     return others(sessions, [*SESSION_COLUMNS, *scans.columns])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake import jobs
-from scanlake.plans import models
+from scanlake.plans import etl, models
 from scanlake.sources import tables
 from scanlake.streaming import jobs as streams
 
@@ -31,14 +31,35 @@ def test_replayed_session_batch_changes_nothing(spark, small_dir, tmp_path):
     logs, registry = tables.read_session_logs(spark, small_dir), tables.read_registry(spark, small_dir)
     half = F.pmod(F.xxhash64("subject_id"), F.lit(2))
     for batch in (0, 1, 1, 0):
-        streams.store_session_batch(logs.filter(F.coalesce(half, F.lit(0)) == batch), batch, str(tmp_path / "s"))
-    assert _rows(streams.read_session_store(spark, str(tmp_path / "s"), registry)) == \
-        _rows(jobs.session_table(spark, small_dir))
+        streams.store_session_batch(logs.filter(F.coalesce(half, F.lit(0)) == batch), batch, str(tmp_path / "s"), registry)
+    assert _rows(streams.read_session_store(spark, str(tmp_path / "s"))) == _rows(jobs.session_table(spark, small_dir))
 
 
-def test_missing_session_store_is_an_error(spark, small_dir, tmp_path):
+def test_stored_sessions_are_current_after_every_batch(spark, odd_dir, tmp_path):
+    logs, registry = tables.read_session_logs(spark, odd_dir), tables.read_registry(spark, odd_dir)
+    store, third = str(tmp_path / "s"), F.pmod(F.xxhash64("inserted_at", "subject_id"), F.lit(3))
+    for batch in range(3):
+        # A version whose write was cut short is not read.
+        (tmp_path / "s" / f"v{batch:012d}").mkdir(parents=True)
+        streams.store_session_batch(logs.filter(third == batch), batch, store, registry)
+        assert _rows(streams.read_session_store(spark, store)) == \
+            _rows(etl.session_table(logs.filter(third <= batch), registry))
+
+
+def test_stream_of_sessions_keeps_two_versions(spark, small_dir, tmp_path):
+    logs = tables.read_session_logs(spark, small_dir)
+    source = tmp_path / "in"
+    logs.repartition(4).write.parquet(str(source))
+    stream = spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", 1).parquet(str(source))
+    streams.session_upsert(stream, str(tmp_path / "s"), str(tmp_path / "c"),
+                           tables.read_registry(spark, small_dir)).awaitTermination()
+    assert len(list((tmp_path / "s").iterdir())) == 2
+    assert _rows(streams.read_session_store(spark, str(tmp_path / "s"))) == _rows(jobs.session_table(spark, small_dir))
+
+
+def test_missing_session_store_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
-        streams.read_session_store(spark, str(tmp_path / "none"), tables.read_registry(spark, small_dir))
+        streams.read_session_store(spark, str(tmp_path / "none"))
 
 
 def test_session_logged_after_its_scan_is_joined(spark, small_dir, tmp_path):

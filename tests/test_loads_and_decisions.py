@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
 from scanlake import jobs
+from scanlake.functions.expressions import file_folder
 from scanlake.operators import stats
 from scanlake.operators.relational import sort_by_levels
 from scanlake.plans import decisions, loads
-from scanlake.plans.workload import open_workload
+from scanlake.plans.etl import SESSION_JOIN_COLUMNS
+from scanlake.plans.workload import Workload, open_workload
 
 LONG = ("modality string, study string, scan_type string, bids_name string, fd_threshold string, site string, "
         "date date, tool_version string, file_name string, line_no long, metric string, measurement double")
@@ -162,6 +165,46 @@ def test_merging_one_batch_leaves_the_others(spark, small_dir, tmp_path):
     assert {tuple(map(str, r)) for r in again.collect()} == before
 
 
+def test_batch_delivered_without_usable_rows_is_emptied(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    before = loads.incremental_metric_merge(spark, small_dir, store)
+    batches = [r[0] for r in before.select(file_folder("file_name")).distinct().collect()]
+    rest = before.filter(file_folder("file_name") != batches[0]).count()
+    assert rest < before.count()
+    for _ in range(2):
+        loads.merge_batches(before.limit(0), spark.createDataFrame([(batches[0],)], "batch string"), store)
+        assert loads.read_store(spark, store).count() == rest
+
+
+def test_late_sessions_reach_the_stored_tables(spark, odd_dir, tmp_path):
+    early, w, out = Workload(spark, odd_dir), Workload(spark, odd_dir), str(tmp_path)
+    early.logs = early.logs.filter("inserted_at < '2019-01-01'")
+    loads.write_load(early, out)
+
+    def sessions(tables):
+        found = defaultdict(Counter)
+        for r in [*tables.anat_scans.collect(), *tables.bold_scans.collect()]:
+            found[r["file_name"], r["line_no"]][tuple(r[c] for c in SESSION_JOIN_COLUMNS)] += 1
+        return found
+
+    def linked(rows):
+        return sum(n for row, n in rows.items() if row[3] is not None)
+
+    before, after = sessions(early), sessions(w)
+    want = {k: (linked(before[k]), linked(after[k])) for k in after if before[k] != after[k]}
+    # A load that stopped before its end changes neither the report nor the tables.
+    loads.write_tables(Workload(spark, odd_dir), loads.new_load(out))
+    found = loads.refresh_sessions(w, out).collect()
+    assert {(r["file_name"], r["line_no"]): (r["sessions_before"], r["sessions_after"]) for r in found} == want
+    assert len(found) == len(want) > 0
+    assert all(r["change"] == ("linked" if not r["sessions_before"] else "replaced" if r["sessions_after"] else "unlinked")
+               for r in found)
+    stored = open_workload(spark, loads.latest_load(spark, out)).measurements
+    fresh = jobs.long_metric_table(spark, odd_dir)
+    assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
+    assert loads.refresh_sessions(Workload(spark, odd_dir), out).isEmpty()
+
+
 def test_summary_job_follows_the_levels(spark, small_dir):
     levels = {(r["column_name"], r["value"]): r["level"] for r in jobs.category_levels(spark, small_dir).collect()}
     rows = jobs.cohort_summary_by_level(spark, small_dir).collect()
