@@ -4,11 +4,11 @@ A source's share of all words follows its weight, but no source is repeated
 more than ``max_repeats`` times: what a small source cannot give is shared
 again among the others by weight.  Within a source, documents stand in order
 of size; each adds its expected number of copies to a running sum that
-starts at an offset, and is emitted once for each whole number the sum
-crosses.  Because equal sizes stand together, the words taken come near the
-target.  Several offsets, drawn from the source's name, are tried with the
-rate as it is and changed by up to 3 %, and the try that comes nearest to the
-target is used, so reruns agree.
+starts at one random offset, drawn from the source's name so that reruns
+agree, and is emitted once for each whole number the sum crosses.  Because
+equal sizes stand together, the words taken miss the target by no more than
+about one large document.  A few further copies of ever smaller documents, or
+a few copies less, close that gap.
 
 Documents without text have size 0 and are never needed; they are taken as
 often as the running sum says.  A null source is a source of its own, last
@@ -58,47 +58,63 @@ def source_targets(sizes: DataFrame, weights=(1, 2, 3), max_repeats: int = 3) ->
         .alias("target"))
 
 
+def closing_copies(classes: DataFrame, max_repeats: int) -> DataFrame:
+    """``extra`` copies (or copies less) of some sizes that bring each source near its target.
+
+    ``classes`` has a row per source and size with its number of documents
+    ``n`` and of ``copies``.  From large to small, the most frequent size of
+    each quarter of a doubling takes what it can of the remaining gap, so a
+    source needs no more steps than that, however many documents it has.
+    """
+    gaps = classes.groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
+    steps = classes.filter("size > 0").groupBy("source", F.floor(4 * F.log2("size")).alias("step")).agg(
+        F.max(F.struct("n", "size", "copies")).alias("c")) \
+        .groupBy("source").agg(F.sort_array(F.collect_list(F.struct(
+            F.col("c.size").alias("size"), F.col("c.copies").alias("copies"), F.col("c.n").alias("n"))), asc=False).alias("steps"))
+    none = F.array().cast("array<struct<size:bigint,extra:bigint>>")
+
+    def step(done, c):
+        wanted = F.round(done.gap / c.size).cast("long")
+        extra = F.greatest(-c.copies, F.least(wanted, max_repeats * c.n - c.copies))
+        return F.struct((done.gap - extra * c.size).alias("gap"),
+                        F.concat(done.moves, F.array(F.struct(c.size.alias("size"), extra.alias("extra")))).alias("moves"))
+
+    moves = F.aggregate("steps", F.struct(F.col("gap").alias("gap"), none.alias("moves")), step, lambda done: done.moves)
+    return join_sources(steps, gaps).select("source", F.inline(moves)).filter("extra <> 0")
+
+
+def join_sources(left: DataFrame, right: DataFrame, *more: str, how: str = "inner") -> DataFrame:
+    """Join on ``source``, null being a source of its own, and on the columns ``more``."""
+    keys = ("source", *more)
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    return left.join(right, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how).drop(*[f"_{k}" for k in keys])
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", weights=(1, 2, 3), max_repeats: int = 3,
-                tries: int = 84) -> DataFrame:
+                source_col: str = "source", weights=(1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` per document."""
     sized = save(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                              word_count(text_col).alias("size")), "mix-sizes")
-    # Documents of one source and size are alike; a table of such classes
-    # turns a document's place in its class into its place in its source.
-    classes = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    # Documents of one source and size are alike: a table of such classes says
+    # how many copies each takes, and a document's place in its class the rest.
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights, max_repeats)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    placed = classes.withColumn("ahead", F.coalesce(F.sum("n").over(before), F.lit(0))).join(
-        targets.select(F.col("source").alias("_s"), "source_size", "target",
-                       F.least(rate, F.lit(float(max_repeats))).alias("rate")),
-        F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-
-    def crossed(ahead, n, rate, start):
-        return F.floor((ahead + n) * rate + start) - F.floor(ahead * rate + start)
-
-    # Each try is an offset and a slight change of the rate.
-    seed = F.xxhash64(F.coalesce(F.col("source"), F.lit("")), F.col("try"))
-    start = F.pmod(seed, F.lit(1_000_003)) / F.lit(1_000_003.0)
-    tilt = 1 + F.lit(0.01) * (F.pmod(F.col("try"), F.lit(7)) - 3)
-    tried = placed.withColumn("try", F.explode(F.sequence(F.lit(0), F.lit(tries - 1)))).select(
-        "source", "size", "n", "ahead", "target", start.alias("start"),
-        F.least(F.col("rate") * tilt, F.lit(float(max_repeats))).alias("rate"))
-    taken = tried.groupBy("source", "start", "rate").agg(
-        F.first("target").alias("target"),
-        F.sum(F.col("size") * crossed(F.col("ahead"), F.col("n"), F.col("rate"), F.col("start"))).alias("taken"))
-    chosen = taken.groupBy("source").agg(F.min(F.struct(
-        F.abs(F.col("taken") - F.col("target")).alias("off"), "start", "rate")).alias("best")) \
-        .select(F.col("source").alias("_s"), "best.start", F.col("best.rate").alias("_rate"))
-    placed = placed.join(chosen, F.col("source").eqNullSafe(F.col("_s"))).select(
-        F.col("source").alias("_s"), F.col("size").alias("_z"), "ahead", "source_size", "target",
-        "_rate", "start")
+    before = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeats)))) \
+        .otherwise(0.0)
+    start = F.pmod(F.xxhash64(F.coalesce(F.col("source"), F.lit(""))), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    ahead = F.coalesce(F.sum("n").over(before), F.lit(0))
+    crossed = F.floor((F.col("ahead") + F.col("n")) * rate + start) - F.floor(F.col("ahead") * rate + start)
+    classes = join_sources(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).withColumn("ahead", ahead),
+                           source_targets(sources, weights, max_repeats)).select(
+        "source", "size", "n", "source_size", "target", F.least(crossed, max_repeats * F.col("n")).alias("copies"),
+        F.floor(start * F.col("n")).alias("offset"))
+    classes = join_sources(classes, closing_copies(classes, max_repeats), "size", how="left").withColumn(
+        "taken", F.col("copies") + F.coalesce("extra", F.lit(0))).drop("copies", "extra")
     ranked = rank_in_class(sized, ["source", "size"], ["doc_id"])
-    copies = crossed(F.col("ahead") + F.col("rank"), F.lit(1), F.col("_rate"), F.col("start"))
-    return ranked.join(placed, F.col("source").eqNullSafe(F.col("_s"))
-                       & (F.col("size") == F.col("_z"))).select(
+    # The copies of a class go to its documents by the same rule, in whole numbers.
+    copies = F.expr("((rank + 1) * taken + offset) div n - (rank * taken + offset) div n")
+    return join_sources(ranked, classes, "size").select(
         "doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 

@@ -257,6 +257,17 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(taken[s] - t) <= 0.02 * t + 60 for s, t in targets.items())
 
 
+def test_long_documents_leave_no_gap_to_the_target(spark):
+    rng = random.Random(4)
+    sizes = {i: int(20 * rng.paretovariate(0.9)) for i in range(400)}
+    docs = documents(spark, [(i, "w " * n) for i, n in sizes.items()], {i: "abcde"[i % 5] for i in sizes})
+    rows = mixing.mix_sources(docs).collect()
+    assert {r["doc_id"]: r["size"] for r in rows} == sizes and all(0 <= r["copies"] <= 3 for r in rows)
+    for source in "abcde":
+        own = [r for r in rows if r["source"] == source]
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+
+
 @pytest.mark.parametrize("slots", [64, 2 ** 25])
 def test_numbers_are_found_with_and_without_shared_slots(spark, slots):
     docs = documents(spark, [(i, str(i % 4)) for i in range(300)] + [(None, "none"), (7, "3")])
