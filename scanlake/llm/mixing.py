@@ -65,6 +65,8 @@ def closing_copies(classes: DataFrame, max_repeats: int) -> DataFrame:
     ``n`` and of ``copies``.  From large to small, the most frequent size of
     each quarter of a doubling takes what it can of the remaining gap, so a
     source needs no more steps than that, however many documents it has.
+    Where copies can hardly be taken away, or hardly added, it helps to end a
+    step below the target, or not to pass it: the best of three roundings counts.
     """
     gaps = classes.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
@@ -74,14 +76,17 @@ def closing_copies(classes: DataFrame, max_repeats: int) -> DataFrame:
             F.col("c.size").alias("size"), F.col("c.copies").alias("copies"), F.col("c.n").alias("n"))), asc=False).alias("steps"))
     none = F.array().cast("array<struct<size:bigint,extra:bigint>>")
 
-    def step(done, c):
-        wanted = F.round(done.gap / c.size).cast("long")
-        extra = F.greatest(-c.copies, F.least(wanted, max_repeats * c.n - c.copies))
-        return F.struct((done.gap - extra * c.size).alias("gap"),
-                        F.concat(done.moves, F.array(F.struct(c.size.alias("size"), extra.alias("extra")))).alias("moves"))
+    def closed(rounding):
+        def step(done, c):
+            extra = F.greatest(-c.copies, F.least(rounding(done.gap / c.size).cast("long"), max_repeats * c.n - c.copies))
+            move = F.struct(c.size.alias("size"), extra.alias("extra"))
+            return F.struct((done.gap - extra * c.size).alias("gap"), F.concat(done.moves, F.array(move)).alias("moves"))
 
-    moves = F.aggregate("steps", F.struct(F.col("gap").alias("gap"), none.alias("moves")), step, lambda done: done.moves)
-    return join_sources(steps, gaps).select("source", F.inline(moves)).filter("extra <> 0")
+        return F.aggregate("steps", F.struct(F.col("gap").alias("gap"), none.alias("moves")), step,
+                           lambda done: F.struct(F.abs(done.gap).alias("left"), done.moves.alias("moves")))
+
+    best = F.array_min(F.array(closed(F.round), closed(F.floor), closed(lambda x: x)))
+    return join_sources(steps, gaps).select("source", F.inline(best.moves)).filter("extra <> 0")
 
 
 def join_sources(left: DataFrame, right: DataFrame, *more: str, how: str = "inner") -> DataFrame:
