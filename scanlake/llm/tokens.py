@@ -63,27 +63,44 @@ class TokenIds:
                 and not cutting.get("add_prefix_space") and normaliser is None:
             self.spaced, self.words = True, regex.compile(BYTE_LEVEL_WORDS)
         self.normalise = self.tokenizer.normalizer.normalize_str if normaliser else str
+        self.lowers = bool(normaliser) and _only_lowers_ascii(normaliser)
+        # Letters alone are one word where nothing but contractions is tried before them.
+        tried = (pattern or BYTE_LEVEL_WORDS).split("|")
+        self.letters_stay = next((t for t in tried if t[:1] != "'"), "") in (r"[\p{L}]+", r" ?\p{L}+")
+        self.merge = self.tokenizer.model.tokenize
         self.letters = {b: ord(c) for b, c in byte_alphabet().items()}
         self.of_word: dict[str, bytes] = {}
         self.of_piece: dict = {}
         self.limit = limit
 
     def _merge(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        letters = word  # visible ASCII characters stand for themselves
+        if not word.isascii() or word[0] <= " ":
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.merge(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, pieces: list) -> None:
         """Work out the ids of pieces not met before, all normalised in one go."""
-        texts = pieces
-        if self.split:
-            texts = self.normalise(b" ".join(pieces).decode()).split(" ")
-        for piece, text in zip(pieces, texts, strict=True):
-            ids = b""
-            for word in self.words.findall(text):
-                if word not in self.of_word:
-                    self.of_word[word] = self._merge(word)
-                ids += self.of_word[word]
+        if self.lowers:
+            ascii_only = [p for p in pieces if p.isascii()]
+            self._learn_words(ascii_only, b" ".join(ascii_only).lower().decode().split(" "))
+            pieces = [p for p in pieces if not p.isascii()]
+        self._learn_words(pieces, self.normalise(b" ".join(pieces).decode()).split(" ") if self.split else pieces)
+
+    def _learn_words(self, pieces: list, texts: list[str]) -> None:
+        known, merge = self.of_word, self._merge
+        for piece, text in zip(pieces, texts):
+            if self.letters_stay and text.isalpha():
+                ids = known.get(text)
+                if ids is None:
+                    ids = known[text] = merge(text)
+            else:
+                ids = b""
+                for word in self.words.findall(text):
+                    if word not in known:
+                        known[word] = merge(word)
+                    ids += known[word]
             self.of_piece[piece] = ids
 
     def encode(self, text: str) -> bytes:
@@ -100,6 +117,13 @@ class TokenIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def _only_lowers_ascii(normaliser: dict) -> bool:
+    """Whether ASCII text without white space is put in lower case and nothing else."""
+    steps = normaliser.get("normalizers") or [normaliser]
+    kinds = {s.get("type") for s in steps if s.get("pattern") != {"Regex": r"\s+"}}
+    return "Lowercase" in kinds and kinds <= {"Lowercase", "NFC", "NFD", "NFKC", "NFKD"}
+
+
 def _word_pattern(cutting: dict) -> str | None:
     """The pattern of words, if the tokenizer takes words by one that excludes white space."""
     first, *rest = cutting.get("pretokenizers") or [{}]

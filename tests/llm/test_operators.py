@@ -161,7 +161,7 @@ def test_packing_fills_sequences_without_gaps(spark, texts):
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_library(texts, file):
     encoder = TokenIds(tokenizer_path(file))
-    for t in [t or "" for _, t in texts] + ["a\n\n\nb  c\t d \x1ce", " \n", "İΣ é 4.5's don't"]:
+    for t in [t or "" for _, t in texts] + ["a\n\n\nb  c\t d \x1ce", " \n", "İΣ é 4.5's don't", "AbC aBc. can't'S x_1 ª² ǅ e\u0301a ΑΣ"]:
         ids = encoder.tokenizer.encode(t, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(t), "<u4").tolist() == ids
 
