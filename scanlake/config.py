@@ -90,6 +90,12 @@ def run_folder(spark: SparkSession, job: str, stable: bool = True) -> str:
     return f"{base}/scanlake/{name}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove the folder ``path``, which the caller has just written, when the Spark application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path of ``path``, or None for remote schemes."""
     if path.startswith("file:"):
