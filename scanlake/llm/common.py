@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanlake.config import run_folder
+from scanlake.config import delete_at_exit, run_folder
 
 #: A word is a run of characters other than the ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -27,10 +27,12 @@ def save(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: what follows reads the written table, so a lost
     executor costs a re-read and never a second run of the steps before.
+    The folder is removed when the Spark application ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, name, stable=False)
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -180,3 +180,10 @@ def test_documents_become_packed_sequences(spark, tmp_path):
     expected = {i: texts[i] for i in range(120) if i % 4} | {203: redacted}
     assert {i: t for i, t in got.items() if t} == expected
     assert Counter(p["doc_id"] for p in pieces if p["doc_id"] in expected) == Counter(expected.keys())
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
