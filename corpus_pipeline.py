@@ -3,7 +3,11 @@
 ``STAGES`` lists the steps in order.  Each takes the documents that the step
 before has kept, and all but the last return them with the same columns.
 ``run`` writes each step's result and reads it back as the next one's input,
-so a lost executor or a restart never repeats finished steps.
+so a lost executor never repeats finished steps.  These tables are removed when
+the Spark application ends; write the result of ``run`` to where it is to stay.
+
+Documents with a null or empty text pass through all steps like others, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
