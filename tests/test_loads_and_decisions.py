@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanlake import jobs
 from scanlake.functions.expressions import file_folder
@@ -40,6 +41,12 @@ def test_study_filter_skips_folders(spark, load, capsys):
     assert filters and "study_folder" in filters[0] and "SPINS" in filters[0]
 
 
+def test_metrics_of_a_scan_are_stored_together(spark, load):
+    rows = open_workload(spark, loads.latest_load(spark, load)).measurements.filter("new_id is not null")
+    files = rows.groupBy("file_name", "line_no").agg(F.countDistinct(F.col("_metadata.file_path")).alias("files"))
+    assert files.agg(F.max("files")).first()[0] == 1
+
+
 def test_removed_people_are_in_no_table(spark, small_dir, tmp_path):
     out = str(tmp_path)
     loads.startup_load(spark, small_dir, out)
