@@ -172,6 +172,15 @@ def test_merging_one_batch_leaves_the_others(spark, small_dir, tmp_path):
     assert {tuple(map(str, r)) for r in again.collect()} == before
 
 
+def test_batches_are_written_without_a_sort(spark, small_dir, tmp_path, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], type(spark.range(1).write).parquet
+    monkeypatch.setattr(type(spark.range(1).write), "parquet",
+                        lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k)))
+    before = spark.conf.get(name)
+    loads.incremental_metric_merge(spark, small_dir, str(tmp_path / "store"))
+    assert seen and min(seen) > 0 and spark.conf.get(name) == before
+
+
 def test_batch_delivered_without_usable_rows_is_emptied(spark, small_dir, tmp_path):
     store = str(tmp_path / "store")
     before = loads.incremental_metric_merge(spark, small_dir, store)
