@@ -15,6 +15,7 @@ from scanlake.operators.relational import sort_by_levels
 from scanlake.plans import decisions, loads
 from scanlake.plans.etl import SESSION_JOIN_COLUMNS
 from scanlake.plans.workload import Workload, open_workload
+from scanlake.sources import text
 
 LONG = ("modality string, study string, scan_type string, bids_name string, fd_threshold string, site string, "
         "date date, tool_version string, file_name string, line_no long, metric string, measurement double")
@@ -237,3 +238,18 @@ def test_functional_extract_is_exported(spark, small_dir, tmp_path, single_file)
     assert (tmp_path / "bold.csv").is_file() == single_file
     assert back.schema == extract.schema or back.dtypes == extract.dtypes
     assert back.exceptAll(extract).isEmpty() and extract.exceptAll(back).isEmpty()
+
+
+@pytest.mark.parametrize("note", ["plain", 'a "quoted", note', "two\nlines"])
+def test_exported_file_is_split_over_tasks_where_lines_are_records(spark, tmp_path, note):
+    rows = spark.range(2000).select("id", F.lit(note).alias("note"))
+    path = text.write_csv(rows, str(tmp_path / "rows.csv"))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        back = text.read_csv_like(spark, path, rows)
+        assert (back.rdd.getNumPartitions() > 1) == ("\n" not in note)
+        assert sorted(map(tuple, back.collect())) == [(i, note) for i in range(2000)]
+    finally:
+        spark.conf.set(size, before)
