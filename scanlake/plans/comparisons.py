@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanlake.config import stored_once
 from scanlake.operators import stats
 from scanlake.operators.relational import join_null_safe, unpivot_columns
 from scanlake.plans.decisions import finite
@@ -73,9 +74,9 @@ def metric_reliability(values: DataFrame) -> DataFrame:
     keys = ["modality", "study", "site", "scan_type", "metric"]
     visits = values.groupBy(*keys, "subject_id", "session_id").agg(
         F.avg("measurement").alias("v"), F.min("measurement").alias("low"), F.max("measurement").alias("high"))
-    people = visits.groupBy(*keys, "subject_id").agg(
+    people = stored_once(visits.groupBy(*keys, "subject_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count(F.lit(1))).alias("within"),
-        F.min("low").alias("low"), F.max("high").alias("high")).filter("n > 1")
+        F.min("low").alias("low"), F.max("high").alias("high")).filter("n > 1"), "visits-of-people")
     groups = people.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("participants"), F.sum("n").alias("visits"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("centre"),

@@ -7,9 +7,10 @@ from collections import defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanlake import jobs
-from scanlake.plans import comparisons
+from scanlake.plans import comparisons, decisions, models, views
 
 VALUES = ("modality string, study string, scan_type string, site string, metric string, diagnosis string, "
           "subject_id string, session_id string, measurement double")
@@ -108,3 +109,37 @@ def test_matches_of_the_stored_scans(spark, medium_dir):
     moved = jobs._usable_values(spark, medium_dir).filter("modality = 'bold' and metric = 'fd_mean'").select(
         "study", "scan_type", "site", "bids_name", "subject_id", "diagnosis", "measurement").collect()
     check_matches(jobs.motion_matched_controls(spark, medium_dir), [tuple(m) for m in moved])
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def measured(spark):
+    """Made-up long rows; only tables that a job asks to broadcast are."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    texts = ("modality", "study", "scan_type", "bids_name", "site", "subject_id", "session_id", "diagnosis", "new_id",
+             "tool_version", "file_name", "metric")
+    yield spark.range(40).select(*[F.expr("string(id % 2)").alias(c) for c in texts], F.expr("if(id < 0, '', null)").alias("fd_threshold"),
+                                 F.expr("date_add(date'2020-01-01', int(id))").alias("date"),
+                                 F.col("id").alias("line_no"), F.col("id").cast("double").alias("measurement"))
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("job", [views.metric_box_cube, views.metric_outliers, models.site_harmonization])
+def test_measurements_stay_in_place_for_group_statistics(measured, job):
+    plan = _plan(job(measured))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_versions_of_a_scan_are_brought_together_once(measured):
+    assert _plan(decisions.tool_version_effect(measured)).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("job, column", [(comparisons.metric_reliability, "session_id"),
+                                         (decisions.metric_step_changes, "line_no")])
+def test_rows_used_twice_are_computed_once(measured, job, column):
+    assert column not in _plan(job(measured))
