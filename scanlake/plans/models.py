@@ -182,7 +182,8 @@ def site_harmonization(long: DataFrame) -> DataFrame:
     pooled = sites.groupBy(*mk).agg(
         (F.sum("s") / F.sum("n")).alias("grand"),
         F.when(free > 0, F.sqrt(F.sum((F.col("n") - 1) * F.col("v")) / free)).alias("pooled_sd"))
-    z = join_null_safe(rows, pooled, mk).withColumn(
+    # Effects have a row per metric or site: they are sent to the measurements, which are not shuffled.
+    z = join_null_safe(rows, F.broadcast(pooled), mk).withColumn(
         "z", (F.col("measurement") - F.col("grand"))
         / F.when(F.col("pooled_sd") > 0, F.col("pooled_sd")).otherwise(F.lit(1.0)))
     site_keys = ["modality", "metric", "site"]
@@ -193,7 +194,7 @@ def site_harmonization(long: DataFrame) -> DataFrame:
     prior = per_site.groupBy("modality", "site").agg(
         F.avg("gamma_hat").alias("gamma_bar"), F.var_samp("gamma_hat").alias("tau2"),
         F.avg("delta_hat").alias("delta_bar"))
-    eff = join_null_safe(per_site, prior, ["modality", "site"])
+    eff = join_null_safe(per_site, F.broadcast(prior), ["modality", "site"])
     tau2 = F.coalesce(F.col("tau2"), F.lit(0.0))
     n = F.col("n_site")
     gamma_star = F.when(n * tau2 + F.col("delta_hat") > 0,
@@ -202,7 +203,7 @@ def site_harmonization(long: DataFrame) -> DataFrame:
     delta_star = (n * F.col("delta_hat") + F.lit(2.0) * F.col("delta_bar")) / (n + F.lit(2.0))
     eff = eff.select(*site_keys, "n_site", gamma_star.alias("location_effect"),
                      delta_star.alias("scale_effect"))
-    adj = join_null_safe(z, eff, site_keys)
+    adj = join_null_safe(z, F.broadcast(eff), site_keys)
     adjusted = F.col("grand") + F.when(F.col("pooled_sd") > 0, F.col("pooled_sd")).otherwise(F.lit(1.0)) * (F.col("z") - F.col("location_effect")) \
         / F.sqrt(F.when(F.col("scale_effect") > 0, F.col("scale_effect")).otherwise(F.lit(1.0)))
     return adj.select("modality", "metric", "study", "site", "bids_name", "file_name", "line_no",
