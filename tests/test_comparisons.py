@@ -123,7 +123,8 @@ def measured(spark):
     spark.conf.set(name, "-1")
     texts = ("modality", "study", "scan_type", "bids_name", "site", "subject_id", "session_id", "diagnosis", "new_id",
              "tool_version", "file_name", "metric")
-    yield spark.range(40).select(*[F.expr("string(id % 2)").alias(c) for c in texts], F.expr("if(id < 0, '', null)").alias("fd_threshold"),
+    yield spark.range(40).select(*[F.expr("string(id % 2)").alias(c) for c in texts],
+                                 F.expr("if(id < 0, '', null)").alias("fd_threshold"),
                                  F.expr("date_add(date'2020-01-01', int(id))").alias("date"),
                                  F.col("id").alias("line_no"), F.col("id").cast("double").alias("measurement"))
     spark.conf.set(name, before)
