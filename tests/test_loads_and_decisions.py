@@ -68,6 +68,25 @@ def test_removed_people_are_in_no_table(spark, small_dir, tmp_path):
     assert all(again[t]["removed"] == 0 and again[t]["kept"] == first[t]["kept"] for t in first)
 
 
+def test_removal_joins_no_long_rows(spark, small_dir, load, tmp_path, monkeypatch):
+    out, plans, write = str(tmp_path), {}, loads.write_loaded
+
+    def noted(df, folder, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, folder, name)
+
+    loads.startup_load(spark, small_dir, out)
+    monkeypatch.setattr(loads, "write_loaded", noted)
+    listed = spark.createDataFrame([("SPN01_CMH_0000",)], "record_id string")
+    loads.remove_participants(spark, out, listed)
+    assert "Join" in plans["anat_scans"]
+    assert "Join" not in plans["measurements"] and "Exchange" not in plans["measurements"]
+    # Nobody has this id, so all rows stay as they were.
+    before, after = (open_workload(spark, loads.latest_load(spark, o)).measurements for o in (load, out))
+    assert before.columns == after.columns
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
 def test_stopped_load_is_not_used(spark, load):
     finished = loads.latest_load(spark, load)
     spark.range(1).write.parquet(f"{loads.new_load(load)}/registry")
