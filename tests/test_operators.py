@@ -211,6 +211,21 @@ def test_line_numbers_across_file_blocks(spark):
     assert got == {(f"sub-A{i:05d}_T1w", i + 1) for i in range(20000)}
 
 
+def test_numbered_lines_are_not_shuffled(spark, tmp_path):
+    from scanlake.sources.text import read_text_tables
+
+    (tmp_path / "x.tsv").write_text("a\nb\n")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        df = read_text_tables(spark, [str(tmp_path / "x.tsv")], "\t", {}, keep_source=True)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_box_stats_plan_has_no_python_and_no_cartesian(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "g string, v double")
     plan = box_stats(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
