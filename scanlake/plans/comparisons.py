@@ -43,20 +43,21 @@ def group_quality_difference(values: DataFrame) -> DataFrame:
     distinct values are counted and no pair is formed.
     """
     rows = values.filter(F.col("diagnosis").isin(CASE, CONTROL))
-    counts = stats.value_counts(rows, [*SITE_KEYS, "diagnosis"], "measurement")
-    is_case = F.col("_group.diagnosis") == CASE
-
-    medians = stats.quantiles_from_counts(counts, (0.5,), ("median",))
-    site = F.struct(*[F.col("_group")[k].alias(k) for k in SITE_KEYS]).alias("_group")
-    groups = medians.groupBy(site).agg(
-        F.max(F.when(is_case, F.col("n"))).alias("cases"), F.max(F.when(~is_case, F.col("n"))).alias("controls"),
-        F.max(F.when(is_case, F.col("median"))).alias("case_median"),
-        F.max(F.when(~is_case, F.col("median"))).alias("control_median")).dropna()
-
-    pooled = counts.groupBy(site, "_value", "_bucket").agg(
-        F.sum("_rows").alias("_rows"), F.sum(F.when(is_case, F.col("_rows")).otherwise(0)).alias("_cases"))
+    # The counts serve both medians and the ranks, so they are written once.
+    counts = stored_once(
+        stats.numeric_values(rows, [*SITE_KEYS, "diagnosis"], "measurement")
+        .groupBy(F.struct(*SITE_KEYS).alias("_group"), F.col("measurement").alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("diagnosis") == CASE).alias("_cases"))
+        .withColumn("_bucket", stats.bucket_of(F.col("_value"))), "values-of-sites")
+
+    def medians(size: Column, n: str, median: str) -> DataFrame:
+        side = counts.select("_group", "_value", "_bucket", size.alias("_rows")).filter("_rows > 0")
+        return stats.quantiles_from_counts(side, (0.5,), (median,)).withColumnRenamed("n", n)
+
+    groups = medians(F.col("_cases"), "cases", "case_median").join(
+        medians(F.col("_rows") - F.col("_cases"), "controls", "control_median"), "_group")
     middle_rank = F.col("_smaller") + (F.col("_rows") + 1) / F.lit(2.0)
-    ranks = stats.with_smaller(pooled, stats.bucket_counts(pooled)).groupBy("_group").agg(
+    ranks = stats.with_smaller(counts, stats.bucket_counts(counts)).groupBy("_group").agg(
         F.sum(F.col("_cases") * middle_rank).alias("rank_sum"))
     cases = F.col("cases").cast("double")
     return groups.join(ranks, "_group").select(

@@ -141,6 +141,7 @@ def test_versions_of_a_scan_are_brought_together_once(measured):
 
 
 @pytest.mark.parametrize("job, column", [(comparisons.metric_reliability, "session_id"),
-                                         (decisions.metric_step_changes, "line_no")])
+                                         (decisions.metric_step_changes, "line_no"),
+                                         (comparisons.group_quality_difference, "diagnosis")])
 def test_rows_used_twice_are_computed_once(measured, job, column):
     assert column not in _plan(job(measured))
