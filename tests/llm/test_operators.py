@@ -166,6 +166,15 @@ def test_ids_are_those_of_the_library(texts, file):
         assert np.frombuffer(encoder.encode(t), "<u4").tolist() == ids
 
 
+def test_words_are_remembered_once():
+    encoder = TokenIds(tokenizer_path("byte_bpe_50k.json"), limit=2)
+    encoder.encode("one two two")
+    assert len(encoder.of_word) + len(encoder.of_piece) == 2
+    for t in ["one  two,\n\tthree   four \n", "five (six) seven", "one two", "  ", "\n", "a \n b\n\nc\t"]:
+        ids = encoder.tokenizer.encode(t, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(t), "<u4").tolist() == ids
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     seen, expected = {}, {}
     for i, t in texts:
